@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from policyflow.operators.cleaning import clean_feed as _clean
-from policyflow.plans import final_load, incremental, inspection, layouts, parents
+from policyflow.plans import analytics, final_load, incremental, inspection, layouts, parents
 from policyflow.sources import read_feed, read_store
 
 
@@ -203,3 +203,71 @@ def orphan_children(spark: SparkSession, root: str) -> DataFrame:
     return parents.orphan_children(
         final_load.claims_table(clean), final_load.payments_table(clean), read_store(spark, root, "store_policy")
     )
+
+
+# --- analytics -------------------------------------------------------------------------
+
+
+def policy_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Policies whose lines disagree on address, agent email or name."""
+    return analytics.policy_attribute_conflicts(cleaned(spark, root))
+
+
+def feed_vs_store_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Stored policies whose feed first line differs, with the differing columns."""
+    return analytics.feed_vs_store_drift(cleaned(spark, root), read_store(spark, root, "store_policy"))
+
+
+def key_variant_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Policy numbers written several ways."""
+    return analytics.key_variant_collisions(read_feed(spark, root))
+
+
+def portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Premium, claim and payment totals per insurer."""
+    return analytics.portfolio_summary(cleaned(spark, root))
+
+
+def claims_by_month_status(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly claim counts and amounts per status."""
+    return analytics.claims_by_month_status(final_load.claims_table(cleaned(spark, root)))
+
+
+def payments_by_method_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly payment counts and amounts per method."""
+    return analytics.payments_by_method_month(final_load.payments_table(cleaned(spark, root)))
+
+
+def agent_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Policies, premium and claims per agent."""
+    return analytics.agent_performance(cleaned(spark, root))
+
+
+def top_agents_by_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Ten agents with the largest claim totals."""
+    return analytics.top_agents_by_claims(analytics.agent_performance(cleaned(spark, root)))
+
+
+def loss_ratio_by_policy_type(spark: SparkSession, root: str) -> DataFrame:
+    """Claims against premium per line of business."""
+    return analytics.loss_ratio_by_policy_type(cleaned(spark, root))
+
+
+def active_policies_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Policies in force at each month end of 2024."""
+    return analytics.active_policies_by_month(final_load.policy_table(cleaned(spark, root)))
+
+
+def policy_payment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Premium against payments per policy."""
+    return analytics.policy_payment_summary(cleaned(spark, root))
+
+
+def policy_merge_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Stored policies upserted with the feed's latest lines."""
+    return analytics.policy_merge_latest(cleaned(spark, root), read_store(spark, root, "store_policy"))
+
+
+def policy_state_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Policy attributes as received by 2024-07-01 UTC."""
+    return analytics.policy_state_as_of(cleaned(spark, root))
