@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from policyflow.operators.cleaning import clean_feed as _clean
-from policyflow.plans import analytics, final_load, incremental, inspection, layouts, parents
-from policyflow.sources import read_feed, read_store
+from policyflow.plans import analytics, final_load, incremental, inspection, layouts, parents, quality, sketches
+from policyflow.sources import read_feed, read_feed_files, read_store
 
 
 def cleaned(spark: SparkSession, root: str) -> DataFrame:
@@ -271,3 +271,59 @@ def policy_merge_latest(spark: SparkSession, root: str) -> DataFrame:
 def policy_state_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Policy attributes as received by 2024-07-01 UTC."""
     return analytics.policy_state_as_of(cleaned(spark, root))
+
+
+# --- quality ---------------------------------------------------------------------------
+
+
+def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine of dropped lines and nulled or defaulted values."""
+    return quality.rejected_rows(read_feed(spark, root))
+
+
+def invalid_value_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Present and failing values per typed column."""
+    return quality.invalid_value_profile(read_feed(spark, root))
+
+
+def duplicate_lines_report(spark: SparkSession, root: str) -> DataFrame:
+    """Lines delivered more than once."""
+    return quality.duplicate_lines_report(read_feed(spark, root))
+
+
+def resent_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files delivered again."""
+    return quality.resent_files(read_feed(spark, root))
+
+
+def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Claims and payments dated over 30 days before their extract."""
+    return quality.late_rows_report(cleaned(spark, root), read_feed_files(spark, root))
+
+
+def feed_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Validation of each delivered file."""
+    return quality.feed_validation(read_feed(spark, root), read_feed_files(spark, root))
+
+
+def header_table_guard(spark: SparkSession, root: str) -> DataFrame:
+    """Which entity-id tables each file's header can build."""
+    return quality.header_table_guard(read_feed_files(spark, root))
+
+
+# --- sketches and sampling -------------------------------------------------------------
+
+
+def approx_distinct_insured_by_company(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct insured persons per insurer."""
+    return sketches.approx_distinct_insured_by_company(cleaned(spark, root))
+
+
+def approx_claim_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate claim-amount quantiles per insurer."""
+    return sketches.approx_claim_amount_quantiles(cleaned(spark, root))
+
+
+def sample_feed_by_company(spark: SparkSession, root: str) -> DataFrame:
+    """Reproducible one-percent sample of cleaned lines within each insurer."""
+    return sketches.sample_feed_by_company(cleaned(spark, root))
