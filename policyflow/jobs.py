@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from policyflow.operators.cleaning import clean_feed as _clean
-from policyflow.plans import analytics, final_load, incremental, inspection, layouts, parents, quality, sketches
+from policyflow.plans import analytics, final_load, incremental, inspection, layouts, loads, parents, quality, sketches
+from policyflow.session import scratch_path
 from policyflow.sources import read_feed, read_feed_files, read_store
 
 
@@ -327,3 +328,31 @@ def approx_claim_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def sample_feed_by_company(spark: SparkSession, root: str) -> DataFrame:
     """Reproducible one-percent sample of cleaned lines within each insurer."""
     return sketches.sample_feed_by_company(cleaned(spark, root))
+
+
+# --- loads into a fresh target store -----------------------------------------------------
+
+
+def full_refresh_load(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the six final-load tables in a new store under the checkpoint folder."""
+    return loads.full_refresh_load(spark, read_feed(spark, root), scratch_path(spark, "full-refresh"))
+
+
+def append_load(spark: SparkSession, root: str) -> DataFrame:
+    """Append the six final-load tables, table by table, to a new store."""
+    return loads.append_load(spark, read_feed(spark, root), scratch_path(spark, "append"))
+
+
+def atomic_six_table_load(spark: SparkSession, root: str) -> DataFrame:
+    """Append the six final-load tables under one commit to a new store."""
+    return loads.atomic_six_table_load(spark, read_feed(spark, root), scratch_path(spark, "atomic"))
+
+
+def deduplicated_load(spark: SparkSession, root: str) -> DataFrame:
+    """Write the deduplicated layout to a new store."""
+    return loads.deduplicated_load(spark, read_feed(spark, root), scratch_path(spark, "deduplicated"))
+
+
+def plain_split_load(spark: SparkSession, root: str) -> DataFrame:
+    """Write the plain layout to a new store, reporting skipped tables."""
+    return loads.plain_split_load(spark, read_feed(spark, root), scratch_path(spark, "plain"))
