@@ -10,7 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from policyflow.operators.cleaning import clean_feed as _clean
-from policyflow.plans import analytics, final_load, incremental, inspection, layouts, loads, parents, quality, sketches
+from policyflow.plans import (
+    analytics,
+    final_load,
+    history,
+    incremental,
+    inspection,
+    layouts,
+    loads,
+    parents,
+    quality,
+    resolution,
+    sketches,
+)
 from policyflow.session import scratch_path
 from policyflow.sources import read_feed, read_feed_files, read_store
 
@@ -356,3 +368,21 @@ def deduplicated_load(spark: SparkSession, root: str) -> DataFrame:
 def plain_split_load(spark: SparkSession, root: str) -> DataFrame:
     """Write the plain layout to a new store, reporting skipped tables."""
     return loads.plain_split_load(spark, read_feed(spark, root), scratch_path(spark, "plain"))
+
+
+# --- history and entity resolution -------------------------------------------------------
+
+
+def insured_address_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versioned insured-address history per policy."""
+    return history.insured_address_history(cleaned(spark, root))
+
+
+def insured_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Lines grouped into insured persons."""
+    return resolution.insured_entity_resolution(cleaned(spark, root))
+
+
+def agent_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Agent records merged by shared id or email."""
+    return resolution.agent_entity_resolution(cleaned(spark, root))
