@@ -26,7 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-COMMIT_SCHEMA = "commit_id bigint, table_name string, segments array<string>, table_schema string, committed_at timestamp"
+COMMIT_SCHEMA = (
+    "commit_id bigint, table_name string, segments array<string>, table_schema string, committed_at timestamp, "
+    "tag string, rows bigint"
+)
 
 
 class SchemaMismatchError(ValueError):
@@ -107,16 +110,34 @@ class ParquetStore:
         df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         return Staged(table, path, int(observed.get["rows"]), df.schema)
 
-    def publish(self, changes: Mapping[str, TableState]) -> int:
-        """Make new states of one or more tables visible together, as one commit record."""
+    def publish(self, changes: Mapping[str, TableState], tag: str | None = None, rows: Mapping[str, int] | None = None) -> int:
+        """Make new states of one or more tables visible together, as one commit record.
+
+        `tag` names the unit of work (for example a stream batch) and `rows`
+        the rows it added per table; both are kept in the log, so a replayed
+        unit can be recognised and reports can be rebuilt from the log.
+        """
         if not changes:
             return self._last_commit()
         commit_id = self._last_commit() + 1
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(commit_id, t, list(s.segments), s.schema.json(), now) for t, s in changes.items()]
+        rows = rows or {}
+        rows = [(commit_id, t, list(s.segments), s.schema.json(), now, tag, rows.get(t)) for t, s in changes.items()]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
         return commit_id
 
+    def has_tag(self, tag: str) -> bool:
+        """True when a commit with this tag has been published."""
+        log = self._log()
+        return log is not None and log.where(F.col("tag") == tag).limit(1).count() > 0
+
+    def tagged_rows(self, prefix: str) -> DataFrame | None:
+        """Rows added per table by commits whose tag starts with `prefix`."""
+        log = self._log()
+        if log is None:
+            return None
+        return log.where(F.col("tag").startswith(prefix)).groupBy("table_name").agg(F.sum("rows").alias("rows"))
+
     def _last_commit(self) -> int:
         log = self._log()
         if log is None:
