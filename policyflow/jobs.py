@@ -18,6 +18,7 @@ from policyflow.plans import (
     inspection,
     layouts,
     loads,
+    models,
     parents,
     quality,
     resolution,
@@ -386,3 +387,16 @@ def insured_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
 def agent_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Agent records merged by shared id or email."""
     return resolution.agent_entity_resolution(cleaned(spark, root))
+
+
+# --- models ------------------------------------------------------------------------------
+
+
+def claim_approval_model(spark: SparkSession, root: str) -> DataFrame:
+    """Open and pending claims scored by chance of approval."""
+    return models.claim_approval_scores(cleaned(spark, root))
+
+
+def premium_outlier_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Robust z-score of each policy's premium against its peers."""
+    return models.premium_outlier_scores(cleaned(spark, root))
