@@ -48,17 +48,17 @@ def policy_table(spark: SparkSession, root: str) -> DataFrame:
 
 def insured_table(spark: SparkSession, root: str) -> DataFrame:
     """Insured rows of the final load."""
-    return final_load.insured_table(final_load.first_lines(cleaned(spark, root)))
+    return final_load.insured_table(final_load.first_lines(cleaned(spark, root), final_load.INSURED_COLUMNS))
 
 
 def premium_table(spark: SparkSession, root: str) -> DataFrame:
     """Premium rows of the final load."""
-    return final_load.premium_table(final_load.first_lines(cleaned(spark, root)))
+    return final_load.premium_table(final_load.first_lines(cleaned(spark, root), final_load.PREMIUM_COLUMNS))
 
 
 def agents_table(spark: SparkSession, root: str) -> DataFrame:
     """Agent rows of the final load."""
-    return final_load.agents_table(final_load.first_lines(cleaned(spark, root)))
+    return final_load.agents_table(final_load.first_lines(cleaned(spark, root), final_load.AGENT_COLUMNS))
 
 
 def claims_table(spark: SparkSession, root: str) -> DataFrame:

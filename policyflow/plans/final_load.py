@@ -9,7 +9,6 @@ cleaned feed. `insured`, `premium` and `agents` take each policy's first line;
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from policyflow.operators import cleaning, keys
 from policyflow.operators.cleaning import with_clean_feed
@@ -39,9 +38,15 @@ def policy_table(clean: DataFrame) -> DataFrame:
     return cleaning.fill_dates(out, ["policy_start_date", "policy_end_date"])
 
 
-def first_lines(clean: DataFrame) -> DataFrame:
-    """Each policy's first cleaned line (nulls one group), with the insured, premium and agent fields."""
-    return keys.first_per_key(clean, ["policy_number"], INSURED_COLUMNS + PREMIUM_COLUMNS + AGENT_COLUMNS)
+def first_lines(clean: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each policy's first cleaned line (nulls one group) with `columns`.
+
+    By default it carries the insured, premium and agent fields, so a full
+    load derives three tables from one aggregate; a single table asks for its
+    own columns only, which keeps the scan to those columns.
+    """
+    columns = columns or INSURED_COLUMNS + PREMIUM_COLUMNS + AGENT_COLUMNS
+    return keys.first_per_key(clean, ["policy_number"], columns)
 
 
 def insured_table(firsts: DataFrame) -> DataFrame:
