@@ -1,7 +1,7 @@
 """Loading the feed's tables into a target store, and the load reports.
 
 Every load writes with executors into staged segments and then publishes;
-only row counts (observed during the writes) and commit records reach the
+only row counts (from the written files' footers) and commit records reach the
 driver. The cleaned feed is persisted for the length of a load because all
 six tables read it, so the source is scanned and cleaned once, not six times.
 """

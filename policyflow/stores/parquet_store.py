@@ -21,7 +21,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -100,15 +100,19 @@ class ParquetStore:
         return self.spark.read.schema(st.schema).parquet(*st.segments)
 
     def stage(self, df: DataFrame, table: str) -> Staged:
-        """Write `df` into a new, unpublished segment of `table`; the row count is observed during the write."""
+        """Write `df` into a new, unpublished segment of `table` and count its rows.
+
+        The count is read back from the segment's Parquet footers, which
+        holds row counts, so it costs no second pass over the data.
+        """
         current = self.state().get(table)
         if current is not None and not _same_columns(current.schema, df.schema):
             raise SchemaMismatchError(f"rows for {table} have schema {df.schema.simpleString()}, "
                                       f"table has {current.schema.simpleString()}")
         path = f"{self.root}/tables/{table}/seg-{uuid.uuid4().hex}"
-        observed = Observation(f"rows_{uuid.uuid4().hex}")
-        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        return Staged(table, path, int(observed.get["rows"]), df.schema)
+        df.write.mode("errorifexists").parquet(path)
+        rows = self.spark.read.schema(df.schema).parquet(path).count()
+        return Staged(table, path, int(rows), df.schema)
 
     def publish(self, changes: Mapping[str, TableState], tag: str | None = None, rows: Mapping[str, int] | None = None) -> int:
         """Make new states of one or more tables visible together, as one commit record.
