@@ -1,17 +1,16 @@
-"""Connected components of a membership graph, by iterated min-label propagation.
-
-Nodes (feed lines) belong to groups (shared keys). Two nodes are connected
-when they share a group, transitively. Each round sends every node's label to
-its groups (min per group) and back (min per node); labels only decrease, and
-they settle on the smallest node id of each component after a number of
-rounds bounded by the component diameter.
-
-Each round is two partially aggregated shuffles, and the labels are
-checkpointed to the shared checkpoint folder after every round, which cuts the
-growing lineage and lets a round restart from the last reliable copy when an
-executor is lost. A group held by a third of all lines is reduced to one row
-per map task before its exchange, and its join back to members is split by
-adaptive skew handling.
+"""Connected components of links or of shared groups, by alternating star steps.
+
+Every step replaces a node's links by links to the smallest node it can see.
+The large-star step hands that smallest node to the larger neighbours, the
+small-star step to the smaller ones; repeated in turn they flatten a chain of n
+links in a number of rounds that grows with the logarithm of n. The loop ends
+when a round changes nothing, however long that takes.
+
+A node linked to a third of all others is no hot task: its smallest neighbour
+comes from a partially aggregated minimum, and the join that sends it back is
+one that adaptive execution splits. The links are checkpointed to the shared
+folder after every round, which also lets a round restart when an executor is
+lost.
 """
 
 from __future__ import annotations
@@ -21,33 +20,65 @@ from pyspark.sql import functions as F
 
 from policyflow.session import checkpoint_root
 
-MAX_ROUNDS = 100
-
-
-class NotConvergedError(RuntimeError):
-    """Raised when labels still change after the allowed number of rounds."""
-
-
-def connected_components(
-    memberships: DataFrame, node: str = "node", group: str = "group", max_rounds: int = MAX_ROUNDS
-) -> DataFrame:
-    """(node, component) for every node in `memberships`; component = smallest node id connected to it."""
-    checkpoint_root(memberships.sparkSession)
-    edges = memberships.select(F.col(node).alias("node"), F.col(group).alias("group")).distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        group_min = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
-        proposed = edges.join(group_min, "group").groupBy("node").agg(F.min("glabel").alias("proposal"))
-        updated = (
-            labels.join(proposed, "node", "left")
-            .select("node", F.least("label", F.coalesce("proposal", "label")).alias("label"), "label")
-            .toDF("node", "label", "old")
-        )
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("node", node).withColumnRenamed("label", "component")
-    raise NotConvergedError(f"components did not settle within {max_rounds} rounds")
+
+def connected_components(memberships: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
+    """(node, component) for every node in `memberships`; nodes that share a group are connected, transitively.
+
+    The component is the smallest node id in it. Null groups connect nothing; repeated rows change nothing.
+    """
+    pairs = memberships.select(F.col(node).alias("node"), F.col(group).alias("group")).distinct()
+    first = pairs.where(F.col("group").isNotNull()).groupBy("group").agg(F.min("node").alias("first"))
+    links = pairs.join(first, "group").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    found = linked_components(links, "a", "b")
+    nodes = pairs.select("node").distinct()
+    return nodes.join(found, "node", "left").select(
+        F.col("node").alias(node), F.coalesce("component", "node").alias("component")
+    )
+
+
+def linked_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component) for every node linked to a smaller one; the component is the smallest node it reaches.
+
+    A node that is not listed is the smallest of its own component. Links count in both directions. Null ends and links of a node to itself are ignored, and an empty
+    table gives an empty result.
+    """
+    checkpoint_root(links.sparkSession)
+    edges = (
+        links.where(F.col(a) != F.col(b))
+        .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component"))
+        .distinct()
+        .checkpoint()
+    )
+    state = _state(edges)
+    while True:
+        edges = _small_star(_large_star(edges)).checkpoint()
+        previous, state = state, _state(edges)
+        if state == previous:
+            return edges
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select("component", "node"))
+    smallest = both.groupBy("node").agg(F.min("component").alias("least")).select("node", F.least("node", "least").alias("least"))
+    return (
+        both.join(smallest, "node")
+        .where(F.col("component") > F.col("node"))
+        .select(F.col("component").alias("node"), F.col("least").alias("component"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("node").agg(F.min("component").alias("least"))
+    moved = (
+        edges.join(smallest, "node")
+        .where(F.col("component") != F.col("least"))
+        .select(F.col("component").alias("node"), F.col("least").alias("component"))
+    )
+    return moved.union(smallest).distinct()
+
+
+def _state(edges: DataFrame) -> tuple:
+    """Row count and an order-free hash sum: equal for two rounds only when no link changed."""
+    digest = F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))
+    return tuple(edges.agg(F.count(F.lit(1)), digest).first())

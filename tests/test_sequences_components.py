@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
+from policyflow.operators.components import connected_components, linked_components
+
 from policyflow import jobs
 from policyflow.operators.cleaning import CLEAN_FEED_LINEAGE_SQL
 from policyflow.plans import history
@@ -105,3 +109,18 @@ def test_agent_resolution_matches_union_find(spark, scale):
     want = {k: (sorted(v[0]), sorted(v[1]), v[2]) for k, v in groups.items()}
     got = {r.agent_group: (list(r.agent_ids), list(r.emails), r.lines) for r in jobs.agent_entity_resolution(spark, root).collect()}
     assert got == want
+
+
+def test_a_long_chain_is_one_component(spark):
+    """Three hundred links in a row, shuffled ids, need no limit on rounds."""
+    order = random.Random(5).sample(range(1000, 2000), 300)
+    links = spark.createDataFrame(list(zip(order, order[1:])) + [(7, 7), (None, 3), (5, 4)], "a long, b long")
+    got = dict(linked_components(links, "a", "b").collect())
+    assert got == {n: min(order) for n in order if n > min(order)} | {5: 4}
+
+
+def test_null_groups_connect_nothing(spark):
+    rows = [(1, None), (2, None), (3, "x"), (4, "x"), (4, "x")]
+    got = dict(connected_components(spark.createDataFrame(rows, "node long, group string")).collect())
+    assert got == {1: 1, 2: 2, 3: 3, 4: 3}
+    assert linked_components(spark.createDataFrame([], "a long, b long")).count() == 0
