@@ -113,3 +113,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
         F.col("n_hit").isNotNull().alias("contaminated"),
     )
+
+
+def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of `docs` that share no span with an item of the benchmark."""
+    hit = benchmark_hits(docs, benchmark).select(F.col("row").alias("hit")).distinct().checkpoint()
+    return docs.join(small_side(hit), row_key() == F.col("hit"), "left_anti")

@@ -213,3 +213,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return signed.join(found, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
     )
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """`docs` with one document of each group of near-duplicates, the one with the smallest doc_id."""
+    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct().checkpoint()
+    return docs.join(small_side(dropped), "doc_id", "left_anti").select(*docs.columns)

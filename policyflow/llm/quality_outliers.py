@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from policyflow.llm.texts import bind, words
+from policyflow.llm.texts import bind, row_key, small_side, words
 from policyflow.session import checkpoint_root
 
 #: Words in a phrase that counts as repeated when a text holds it twice.
@@ -67,7 +67,7 @@ def _repeated_words(ws: Column) -> Column:
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id, lang, source and the counts of every whole text; null texts count as empty.
+    """doc_id, row (its `row_key`), lang, source and the counts of every whole text; null texts count as empty.
 
     n_words: runs between white space. word_chars: characters in them. n_symbols: characters of `#*$%&|<>`.
     n_dup_lines: lines with a word that equal an earlier line. n_repeat_words: words inside phrases of
@@ -85,6 +85,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
     counted = docs.select(
         "doc_id",
+        row_key().alias("row"),
         "lang",
         "source",
         of_words.alias("w"),
@@ -93,7 +94,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
     )
     return counted.select(
-        "doc_id", "lang", "source", "w.n_words", "w.word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words", "n_capitals"
+        "doc_id", "row", "lang", "source", "w.n_words", "w.word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words", "n_capitals"
     )
 
 
@@ -180,7 +181,7 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
-    """Per row of `docs`: doc_id, the counts of `text_statistics`, base_failed, distance and kept.
+    """Per row of `docs`: doc_id, the counts of `text_statistics`, base_failed, kept and distance.
 
     base_failed: fewer than 10 words, or over a fifth of them in repeated phrases. Other documents are kept
     unless their squared distance from their peers exceeds `CUTOFF`. Groups under `LEAST_DOCUMENTS` are judged
@@ -207,4 +208,11 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         "distance",
         "lang",
         "source",
+        "row",
     )
+
+
+def ordinary_documents(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` that `quality_verdicts` keeps."""
+    rejected = quality_verdicts(docs).where("not kept").select(F.col("row").alias("rejected")).distinct().checkpoint()
+    return docs.join(small_side(rejected), row_key() == F.col("rejected"), "left_anti")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from policyflow.llm.texts import small_side
+from policyflow.llm.texts import small_side, with_columns_free
 from policyflow.session import checkpoint_root
 
 SHARDS = 8
@@ -60,41 +60,41 @@ def _range_of(key: Column, cuts: list[int]) -> Column:
     return 2 * below + F.array_contains(F.lit(cuts), key).cast("int")
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Per row of `docs`: doc_id, size (UTF-8 bytes of the text plus 1), text_crc32, shard from 0, slot, and law.
-
-    The law is `bytes`: the sizes of the shards are near equal. Equal texts share a shard unless their copies fill
-    a range. `slot` numbers a shard's rows from 0 without gaps. Null texts have size 1 and the checksum of an empty
-    text. Repeated rows are rows like others. The same rows always get the same shard; slots of rows that are the same in
-    every respect may change places. An empty table gives an empty result.
-    """
+def _placed(docs: DataFrame, shards: int) -> DataFrame:
+    """(doc_id, size, text_crc32, key, shard) per row of `docs`; `key` is a hash of the text."""
     checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("key")
     ).checkpoint()
-    total, n = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
+    total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     ranges = shards * RANGES_PER_SHARD
-    cuts = splitters(rows, ranges, total)
-    spread = _unit(F.lit(5), "doc_id", "key")
-    ranged = rows.withColumns({"range": _range_of(F.col("key"), cuts), "spread": spread})
+    ranged = rows.withColumn("range", _range_of(F.col("key"), splitters(rows, ranges, total)))
 
-    share = max(1.0, total / ranges)
     measured = ranged.groupBy("range").agg(F.sum("size").alias("range_size"))
-    parts = measured.select("range", F.greatest(F.lit(1), F.ceil(F.col("range_size") / (2 * share))).cast("int").alias("parts"))
-    own = F.col("range") % 2 == 1
-    part = F.floor(F.when(own, F.col("spread")).otherwise(_unit(F.lit(7), "key")) * F.col("parts")).cast("int")
-    pieces = ranged.join(small_side(parts), "range").withColumn("part", part).drop("parts", "spread").checkpoint()
+    overfull = F.col("range_size") / F.lit(max(1.0, 2 * total / ranges))
+    parts = measured.select("range", F.greatest(F.lit(1), F.ceil(overfull)).cast("int").alias("parts"))
+    spread = F.when(F.col("range") % 2 == 1, _unit(F.lit(5), "doc_id", "key")).otherwise(_unit(F.lit(7), "key"))
+    pieces = ranged.join(small_side(parts), "range").withColumn("part", F.floor(spread * F.col("parts")).cast("int")).drop("parts")
 
     sizes = pieces.groupBy("range", "part").agg(F.sum("size").alias("piece_size"))
     upto = F.sum("piece_size").over(Window.orderBy("range", "part"))
     middle = (upto - F.col("piece_size") / 2) * shards / F.lit(float(max(total, 1)))
-    placed = sizes.select("range", "part", F.least(F.floor(middle), F.lit(shards - 1)).cast("int").alias("shard"))
-    sharded = pieces.join(small_side(placed), ["range", "part"])
+    homes = sizes.select("range", "part", F.least(F.floor(middle), F.lit(shards - 1)).cast("int").alias("shard"))
+    return pieces.join(small_side(homes), ["range", "part"]).select("doc_id", "size", "text_crc32", "key", "shard")
+
 
-    blocks = max(64, n // (shards * ROWS_PER_BLOCK))
-    block = F.floor(_unit(F.lit(9), "doc_id") * blocks).cast("int")
-    blocked = sharded.withColumn("block", block)
+def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """Per row of `docs`: doc_id, size (UTF-8 bytes of the text plus 1), text_crc32, law, shard from 0, and slot.
+
+    The law is `bytes`: the sizes of the shards are near equal. Equal texts share a shard unless their copies fill
+    a range. `slot` numbers a shard's rows from 0 without gaps. Null texts have size 1 and the checksum of an empty
+    text. Repeated rows are rows like others. The same rows always get the same shard; rows that are the same in every
+    respect may change slots. An empty table gives an empty result.
+    """
+    placed = _placed(docs, shards).checkpoint()
+    blocks = max(64, placed.count() // (shards * ROWS_PER_BLOCK))
+    blocked = placed.withColumn("block", F.floor(_unit(F.lit(9), "doc_id") * blocks).cast("int"))
     counts = blocked.groupBy("shard", "block").agg(F.count(F.lit(1)).alias("rows"))
     first = F.sum("rows").over(Window.partitionBy("shard").orderBy("block")) - F.col("rows")
     number = F.row_number().over(Window.partitionBy("shard", "block").orderBy("doc_id", "key")) - 1
@@ -103,3 +103,11 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         .join(small_side(counts.select("shard", "block", first.alias("first"))), ["shard", "block"])
         .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", (F.col("first") + F.col("number")).alias("slot"))
     )
+
+
+def with_shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """`docs` with a column `shard`, by the same rule as `shard_documents`; a column already named so is replaced."""
+    homes = _placed(docs, shards).select(F.col("doc_id").alias("of"), "key", F.col("shard").alias("home")).distinct().checkpoint()
+    own = with_columns_free(docs, "shard")
+    same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("key"))
+    return own.join(small_side(homes), same).select(*own.columns, F.col("home").alias("shard"))
