@@ -117,5 +117,5 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs` that share no span with an item of the benchmark."""
-    hit = benchmark_hits(docs, benchmark).select(F.col("row").alias("hit")).distinct().checkpoint()
-    return docs.join(small_side(hit), row_key() == F.col("hit"), "left_anti")
+    hit = benchmark_hits(docs, benchmark).select(F.col("row").alias("contaminated_row")).distinct().checkpoint()
+    return docs.join(small_side(hit), row_key() == F.col("contaminated_row"), "left_anti")

@@ -68,9 +68,10 @@ def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _shared_lines(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, place, at, line, words, first_id, first_row) for lines that two documents hold or more.
+    """(row, doc_id, place, at, line, words, first_row) for lines that two documents hold or more.
 
-    `at` counts all lines from 0, `place` those with a word. The first holder has the smallest id.
+    `at` counts all lines from 0, `place` those with a word. The first holder has the smallest id. Writing the holders
+    before they are joined leaves the join free to split the rows of a very common line.
     """
     lines = F.filter(
         F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), line.alias("line"))),
@@ -81,8 +82,8 @@ def _shared_lines(docs: DataFrame) -> DataFrame:
     holders = hashed.groupBy("line").agg(
         F.min(F.struct("doc_id", "row")).alias("first"), F.min("row").alias("low"), F.max("row").alias("high")
     )
-    shared = holders.where("low != high").select("line", F.col("first.doc_id").alias("first_id"), F.col("first.row").alias("first_row"))
-    return hashed.join(shared, "line")
+    shared = holders.where("low != high").select("line", F.col("first.row").alias("first_row")).checkpoint()
+    return hashed.join(small_side(shared), "line")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:

@@ -128,16 +128,17 @@ def _orders(signed: DataFrame) -> DataFrame:
 
 def _dense(orders: DataFrame) -> DataFrame:
     """The rows whose region has other members, with `members`, their number."""
-    sizes = orders.groupBy("region").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    return orders.join(sizes, "region")
+    sizes = orders.groupBy("region").agg(F.count(F.lit(1)).alias("members")).where("members > 1").checkpoint()
+    return orders.join(small_side(sizes), "region")
 
 
 def _centre_pairs(dense: DataFrame) -> DataFrame:
     """(a, b): each document with the centre of each of its regions."""
     weight = dense.groupBy("doc_id").agg(F.sum("members").alias("weight"))
     weighed = dense.select("region", "doc_id").join(weight, "doc_id")
-    centre = weighed.groupBy("region").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("minus"))).alias("top"))
-    pairs = dense.select("region", "doc_id").join(centre.select("region", (-F.col("top.minus")).alias("b")), "region")
+    top = weighed.groupBy("region").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("minus"))).alias("top"))
+    centre = top.select("region", (-F.col("top.minus")).alias("b")).checkpoint()
+    pairs = dense.select("region", "doc_id").join(small_side(centre), "region")
     return pairs.where(F.col("doc_id") != F.col("b")).select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
 
 

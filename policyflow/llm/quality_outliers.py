@@ -148,7 +148,7 @@ def _estimate(rows: DataFrame) -> DataFrame:
 
 def _with_distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
     """Adds `distance`, the squared Mahalanobis distance from the estimate of the row's peers."""
-    out, names = rows.join(estimate, "peers", "left"), list(FEATURES)
+    out, names = rows.join(small_side(estimate), "peers", "left"), list(FEATURES)
     for i, a in enumerate(names):
         rest = F.col(a) - F.col(f"mean_{a}")
         for b in names[:i]:
@@ -166,16 +166,16 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     names = list(FEATURES)
     middle = rows.groupBy("peers").agg(*[F.percentile_approx(a, 0.5).alias(f"mid_{a}") for a in names])
     off = sum((F.pow((F.col(a) - F.col(f"mid_{a}")) / FEATURES[a], 2) for a in names), F.lit(0.0))
-    near = rows.join(middle, "peers").select(*rows.columns, off.alias("distance"))
+    near = rows.join(small_side(middle.checkpoint()), "peers").select(*rows.columns, off.alias("distance"))
     for step in range(STEPS + 1):
         cut = near.groupBy("peers").agg(
             F.percentile_approx("distance", SUPPORT).alias("cut"), F.percentile_approx("distance", 0.5).alias("median")
-        )
+        ).checkpoint()
         if step == STEPS:
             return estimate.join(cut, "peers").select(
                 estimate["*"], F.greatest(F.col("median") / CHI_SQUARE_MEDIAN, F.lit(1.0)).alias("scale")
             ).checkpoint()
-        estimate = _estimate(near.join(cut, "peers").where(F.col("distance") <= F.col("cut"))).checkpoint()
+        estimate = _estimate(near.join(small_side(cut), "peers").where(F.col("distance") <= F.col("cut"))).checkpoint()
         near = _with_distance(rows, estimate).drop("n")
     raise AssertionError("unreachable")
 
@@ -194,7 +194,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     rows = _with_peers(stats).checkpoint()
     narrow = rows.where("not base_failed").select("peers", *FEATURES)
     estimates = robust_estimates(narrow)
-    judged = _with_distance(rows, estimates.drop("scale")).join(estimates.select("peers", "scale"), "peers", "left")
+    judged = _with_distance(rows, estimates.drop("scale")).join(small_side(estimates.select("peers", "scale")), "peers", "left")
     distance = F.when(F.col("n") >= SUPPORT * LEAST_DOCUMENTS * 0.9, F.col("distance") / F.col("scale"))
     return judged.withColumn("distance", distance).select(
         "doc_id",
@@ -214,5 +214,5 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
 def ordinary_documents(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that `quality_verdicts` keeps."""
-    rejected = quality_verdicts(docs).where("not kept").select(F.col("row").alias("rejected")).distinct().checkpoint()
-    return docs.join(small_side(rejected), row_key() == F.col("rejected"), "left_anti")
+    rejected = quality_verdicts(docs).where("not kept").select(F.col("row").alias("rejected_row")).distinct().checkpoint()
+    return docs.join(small_side(rejected), row_key() == F.col("rejected_row"), "left_anti")

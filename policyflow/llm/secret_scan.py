@@ -35,6 +35,9 @@ LEAST_RATIO = 12.0
 #: Documents whose words are the samples of ordinary identifiers.
 SAMPLE_DOCUMENTS = 2_000
 
+#: Weight of a character's overall frequency against what was seen after the character before it, in pairs.
+PRIOR = 5.0
+
 _MARK, _OTHER = "\x01", "\x02"
 
 
@@ -104,19 +107,23 @@ def labelled_samples(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
 def character_ratios(samples: DataFrame) -> list[float] | None:
     """Log ratio of the two models for each pair of characters, in the order of `_pair`; None if a label has no sample.
 
-    Counts every pair once more than seen, so that no pair is impossible. The result has a fixed size.
+    After a character that was seldom seen, the next one's overall frequency decides. The result has a fixed size.
     """
     pairs = F.transform(
         F.sequence(F.lit(1), F.char_length("token") - 1), lambda i: _pair(F.substring("token", i, F.lit(1)), F.substring("token", i + 1, F.lit(1)))
     )
     seen = samples.where(F.char_length("token") >= 2).select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count().collect()
     size = len(ALPHABET) + 1
-    counts = {label: [1.0] * size**2 for label in (True, False)}
     if {r["random"] for r in seen} != {True, False}:
         return None
-    for r in seen:
-        counts[r["random"]][r["pair"]] += r["count"]
-    chance = {k: [n / sum(c[i - i % size : i - i % size + size]) for i, n in enumerate(c)] for k, c in counts.items()}
+    chance = {}
+    for label in (True, False):
+        pair = {r["pair"]: r["count"] for r in seen if r["random"] == label}
+        after = [sum(pair.get(a * size + b, 0) for b in range(size)) for a in range(size)]
+        common = [(sum(pair.get(a * size + b, 0) for a in range(size)) + 0.5) / (sum(after) + 0.5 * size) for b in range(size)]
+        chance[label] = [
+            (pair.get(a * size + b, 0) + PRIOR * common[b]) / (after[a] + PRIOR) for a in range(size) for b in range(size)
+        ]
     return [math.log(a / b) for a, b in zip(chance[True], chance[False], strict=True)]
 
 

@@ -31,6 +31,11 @@ def _unit(*parts: Column) -> Column:
     return F.xxhash64(*parts).bitwiseAND(F.lit(2**52 - 1)) / F.lit(float(2**52))
 
 
+def _text_key() -> Column:
+    """A hash of the text from 0 to 2^52 - 1, which approximate quantiles return unchanged."""
+    return F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(2**52 - 1))
+
+
 def splitters(rows: DataFrame, ranges: int, total: int) -> list[int]:
     """At most `ranges` - 1 text keys that part the bytes of (key, doc_id, size) rows into near equal ranges.
 
@@ -65,7 +70,7 @@ def _placed(docs: DataFrame, shards: int) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("key")
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), _text_key().alias("key")
     ).checkpoint()
     total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     ranges = shards * RANGES_PER_SHARD
@@ -107,7 +112,10 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 def with_shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """`docs` with a column `shard`, by the same rule as `shard_documents`; a column already named so is replaced."""
-    homes = _placed(docs, shards).select(F.col("doc_id").alias("of"), "key", F.col("shard").alias("home")).distinct().checkpoint()
+    placed = _placed(docs, shards)
+    homes = placed.select(*[F.col(c).alias(f"shard_of_{c}") for c in ("doc_id", "key", "shard")]).distinct().checkpoint()
     own = with_columns_free(docs, "shard")
-    same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("key"))
-    return own.join(small_side(homes), same).select(*own.columns, F.col("home").alias("shard"))
+    same_text = _text_key() == F.col("shard_of_key")
+    return own.join(small_side(homes), F.col("doc_id").eqNullSafe(F.col("shard_of_doc_id")) & same_text).select(
+        *own.columns, F.col("shard_of_shard").alias("shard")
+    )

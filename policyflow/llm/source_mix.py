@@ -134,14 +134,14 @@ def mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, most_epochs: int = MO
     brought up to date. Documents that the mix takes no word of are left out.
     """
     taken = mixed_words(docs, weights, most_epochs, seed).where("taken > 0")
-    plan = taken.select(F.col("doc_id").alias("of_id"), F.col("size").alias("of_size"), "taken").distinct().checkpoint()
-    words_left = (F.col("taken") % F.col("of_size")).cast("int")
+    plan = taken.select(F.col("doc_id").alias("mix_id"), F.col("size").alias("mix_words"), F.col("taken").alias("mix_taken")).distinct().checkpoint()
+    words_left = (F.col("mix_taken") % F.col("mix_words")).cast("int")
     pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")  # each a word and the space before it
     head = F.array_join(F.slice(pieces, F.lit(1), words_left), "")
-    whole = F.floor(F.col("taken") / F.col("of_size"))
-    rounds = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("of_size")))
+    whole = F.floor(F.col("mix_taken") / F.col("mix_words"))
+    rounds = F.sequence(F.lit(1), F.ceil(F.col("mix_taken") / F.col("mix_words")))
     sized = docs.withColumn("mix_size", word_count(F.col("text")))
-    same = sized["doc_id"].eqNullSafe(F.col("of_id")) & (F.col("mix_size") == F.col("of_size"))
+    same = sized["doc_id"].eqNullSafe(F.col("mix_id")) & (F.col("mix_size") == F.col("mix_words"))
     copies = sized.join(small_side(plan), same).withColumn("mix_round", F.explode(rounds))
     cut = F.col("mix_round") > whole
     changed = {"text": F.when(cut, head).otherwise(F.col("text"))}
