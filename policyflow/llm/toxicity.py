@@ -112,7 +112,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most_documents: int = TRAI
                 own = set(fold(text).split())
                 seen[toxic].update({w[:n] for w in own for n in TERM_LENGTHS if len(w) >= n})
             for toxic, counts in seen.items():
-                yield pd.DataFrame({"term": list(counts), "toxic": toxic, "n": list(counts.values())})
+                if counts:
+                    yield pd.DataFrame({"term": list(counts), "toxic": toxic, "n": list(counts.values())})
 
     counted = rows.mapInPandas(count_terms, "term string, toxic int, n long").groupBy("term")
     table = counted.agg(F.sum(F.col("n") * F.col("toxic")).alias("bad"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("good"))

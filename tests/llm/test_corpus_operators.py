@@ -198,6 +198,19 @@ def test_toxic_words_are_learned_and_found_in_disguise(spark):
     assert [r["predicted"] for r in toxicity(hidden, lexicon).orderBy("doc_id").collect()] == [1, 0, 0, 1]
 
 
+def test_learning_from_parts_with_one_label_each(spark):
+    """With fewer documents than partitions, most parts hold only toxic or only clean ones."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    texts = [f"text{i} {'grumblor' if i % 2 else 'kind'} word end{i}" for i in range(12)]
+    docs = documents(spark, texts)
+    spark.conf.set(setting, "false")
+    try:
+        lexicon = learn_lexicon(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic"))
+    finally:
+        spark.conf.unset(setting)
+    assert "grumblor" in lexicon.terms and "word" not in lexicon.terms
+
+
 def test_url_rules(spark):
     urls = {
         "https://Example.ORG/es/7?x": ("example.org/es/", "block"),
