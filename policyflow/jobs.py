@@ -2,7 +2,8 @@
 
 Every job takes `(spark, root)`, where `root` holds `insurance_feed.parquet`,
 `feed_files.parquet` and the `store_*.parquet` target tables, and returns a
-lazy DataFrame; nothing runs until the caller acts on it.
+DataFrame. Most are lazy; the loads, the address history, entity resolution and
+the models run Spark jobs at once.
 """
 
 from __future__ import annotations

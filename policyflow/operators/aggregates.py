@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 
 def money_sum(c: str | Column) -> Column:
-    """Sum of amounts, exact to the cent and null when nothing is summed.
+    """Sum of amounts, exact to a millionth and null when nothing is summed.
 
-    Amounts are added as whole cents in a long, which is exact, keeps the
-    aggregate on the fast fixed-width hash path and does not depend on the
-    order in which partial sums meet.
+    Amounts are added as wide decimals, so the order in which partial sums
+    meet does not matter. Amounts too large for that (from 10^22) are added
+    as doubles, so none is left out and none stops the query.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return (F.sum(F.round(c * 100).cast("long")) / F.lit(100.0)).cast("double")
+    exact = c.try_cast("decimal(28,6)")
+    usual, huge = F.sum(exact).cast("double"), F.sum(F.when(exact.isNull(), c))
+    return F.coalesce(usual + huge, usual, huge)
 
 
 def count_rows() -> Column:

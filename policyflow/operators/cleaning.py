@@ -9,7 +9,7 @@ helpers are the same steps as reusable DataFrame functions.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,51 +83,11 @@ def clean_feed(raw: DataFrame, *, on_missing: str = "null") -> DataFrame:
     )
 
 
-def extract_digits(df: DataFrame, column: str = "id") -> DataFrame:
-    """Replace `column` by its first run of ASCII digits (null when it has none)."""
-    return df.withColumn(column, parsing.first_digit_run(column))
-
-
-def keep_numeric(df: DataFrame, column: str = "id") -> DataFrame:
-    """Keep rows whose `column` is made of ASCII digits only."""
-    return df.filter(F.col(column).rlike("^[0-9]+$"))
-
-
-def parse_dates(df: DataFrame, columns: Iterable[str] = layout.DATE_COLUMNS) -> DataFrame:
-    """Parse the listed M/d/yyyy columns in one projection; absent ones are logged and skipped."""
-    columns = list(columns)
-    absent = missing_columns(df, columns)
-    if absent:
-        log.warning("date columns not found: %s", absent)
-    return df.withColumns({c: parsing.parse_us_date(c) for c in columns if c in df.columns})
-
-
-def cast_amounts(df: DataFrame, columns: Iterable[str] = layout.AMOUNT_COLUMNS) -> DataFrame:
-    """Parse the listed amount columns to double; absent ones are logged and skipped."""
-    columns = list(columns)
-    absent = missing_columns(df, columns)
-    if absent:
-        log.warning("amount columns not found: %s", absent)
-    return df.withColumns({c: parsing.parse_amount(c) for c in columns if c in df.columns})
-
-
-def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replace nulls by per-column defaults; empty text is not null and stays."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items() if c in df.columns})
-
-
 def fill_dates(df: DataFrame, columns: Iterable[str], default: str = layout.UNKNOWN_DATE) -> DataFrame:
     """Replace null dates by a typed date literal."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(default).cast("date")) for c in columns})
 
 
-def project(df: DataFrame, mapping: Mapping[str, str] | Iterable[str]) -> DataFrame:
-    """Select columns, renaming `source -> target` when given a mapping."""
-    if isinstance(mapping, Mapping):
-        return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-    return df.select(*mapping)
-
-
 def matching_columns(df: DataFrame, text: str) -> list[str]:
     """Columns whose name contains `text` (case-sensitive), in the frame's order."""
     return [c for c in df.columns if text in c]

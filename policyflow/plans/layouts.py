@@ -94,8 +94,7 @@ def deduped_table(clean: DataFrame, name: str) -> DataFrame:
     """One row per natural key of table `name`, from the key's first cleaned line.
 
     Removing whole-line repeats first cannot change the answer: a repeat has a
-    later position and the same key, so it never wins. It is therefore not run
-    here; `deduplicated_tables` does it once for the whole load.
+    later position and the same key, so it never wins. It is therefore not run.
     """
     spec = DEDUPED_SPEC[name]
     return keys.first_per_key(clean, spec.key, spec.columns).select(*spec.columns)

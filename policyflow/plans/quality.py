@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from policyflow import layout
 from policyflow.functions import parsing
 from policyflow.operators.aggregates import count_rows
+from policyflow.session import checkpoint_root
 from policyflow.operators.cleaning import with_clean_feed
 from policyflow.plans.layouts import ENTITY_SPECS
 
@@ -109,8 +110,8 @@ def duplicate_lines_report(raw: DataFrame) -> DataFrame:
 
 
 def _fingerprint_terms() -> list[Column]:
-    data = [_q(c) for c in layout.DATA_COLUMNS]
-    # Three independently salted 64-bit hashes of the line, reduced to 31 bits so sums never overflow.
+    # Each column goes in with its null flag, as the hash passes over nulls. Reduced to 31 bits, sums never overflow.
+    data = [x for c in layout.DATA_COLUMNS for x in (_q(c), _q(c).isNull())]
     return [F.pmod(F.xxhash64(F.lit(salt), *data), F.lit(2**31)) for salt in ("a", "b", "c")]
 
 
@@ -119,45 +120,48 @@ def resent_files(raw: DataFrame) -> DataFrame:
 
     Equal multisets of lines have equal line counts and equal sums of line
     hashes, so files are first grouped by that fingerprint and each file is
-    paired only with the earliest file of its group (ordered by arrival, then
-    name). That one candidate pair is then checked exactly: the two files'
-    (line, multiplicity) sets must join one-to-one on all 37 columns.
+    compared in full with the earliest file of its group (by arrival, then
+    name). Files that differ from it after all are then compared with the
+    earliest among themselves, until none is left. Only lines of files that
+    look alike are read in full.
     """
-    terms = _fingerprint_terms()
-    files = raw.groupBy("source_file").agg(
+    checkpoint_root(raw.sparkSession)
+    fingerprint = ["lines", "h0", "h1", "h2"]
+    left = raw.groupBy("source_file").agg(
         count_rows().alias("lines"),
         F.min("received_at").alias("received_at"),
-        *[F.sum(t).alias(f"h{i}") for i, t in enumerate(terms)],
-    )
-    fingerprint = ["lines", "h0", "h1", "h2"]
-    order = F.struct("received_at", "source_file")
-    earliest = files.groupBy(*fingerprint).agg(F.min_by("source_file", order).alias("original_file"))
-    candidates = files.join(earliest, fingerprint).where(F.col("source_file") != F.col("original_file"))
-    candidates = candidates.select("source_file", "original_file", "lines")
-
-    data = layout.DATA_COLUMNS
-    multiset = raw.groupBy("source_file", *[_q(c) for c in data]).agg(count_rows().alias("k"))
-    distinct_lines = multiset.groupBy("source_file").agg(count_rows().alias("distinct_lines"))
-    left = multiset.join(candidates.select("source_file", "original_file"), "source_file").alias("l")
-    right = multiset.alias("r")
-    on = [F.col("l.original_file") == F.col("r.source_file"), F.col("l.k") == F.col("r.k")] + [
-        F.col(f"l.`{c}`").eqNullSafe(F.col(f"r.`{c}`")) for c in data
-    ]
-    matched = left.join(right, on).groupBy(F.col("l.source_file").alias("source_file")).agg(
-        count_rows().alias("matched")
-    )
-    verified = (
-        candidates.join(matched, "source_file")
-        .join(distinct_lines, "source_file")
-        .join(
-            distinct_lines.withColumnRenamed("source_file", "original_file").withColumnRenamed(
-                "distinct_lines", "original_distinct"
-            ),
-            "original_file",
+        *[F.sum(t).alias(f"h{i}") for i, t in enumerate(_fingerprint_terms())],
+    ).checkpoint()
+    found = None
+    while True:
+        earliest = left.groupBy(*fingerprint).agg(
+            F.min_by("source_file", F.struct("received_at", "source_file")).alias("original_file")
         )
-        .where((F.col("matched") == F.col("distinct_lines")) & (F.col("matched") == F.col("original_distinct")))
+        pairs = left.join(earliest, fingerprint).where(F.col("source_file") != F.col("original_file")).checkpoint()
+        if found is not None and pairs.isEmpty():
+            return found
+        same = _same_lines(raw, pairs).checkpoint()
+        found = same if found is None else found.union(same)
+        left = pairs.join(same.select(F.col("file_name").alias("source_file")), "source_file", "left_anti").drop("original_file")
+
+
+def _same_lines(raw: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(file_name, original_file, lines) of the pairs whose files hold the same lines equally often.
+
+    A line of the later file counts up and one of the earlier file down; the pair is equal if every line ends at 0.
+    """
+    data = [_q(c) for c in layout.DATA_COLUMNS]
+    sides = pairs.select(
+        F.col("source_file").alias("file_name"),
+        "original_file",
+        "lines",
+        F.explode(F.array(F.struct(F.col("source_file").alias("of"), F.lit(1).alias("sign")),
+                          F.struct(F.col("original_file").alias("of"), F.lit(-1).alias("sign")))).alias("side"),
     )
-    return verified.select(F.col("source_file").alias("file_name"), "original_file", "lines")
+    lines = raw.select("source_file", *data).join(sides, F.col("source_file") == F.col("side.of"))
+    balance = lines.groupBy("file_name", "original_file", "lines", *data).agg(F.sum("side.sign").alias("balance"))
+    equal = balance.groupBy("file_name", "original_file", "lines").agg(F.max(F.abs("balance")).alias("most")).where("most = 0")
+    return equal.select("file_name", "original_file", "lines")
 
 
 def late_rows_report(clean: DataFrame, files: DataFrame, days: int = LATE_DAYS) -> DataFrame:

@@ -16,27 +16,44 @@ position in its file plus one for the header.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+
+def _files_by_header(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
+    """The files under `path` by their first line. A wide text file is cut into blocks; only the first has a header."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "row").alias("header"))
+    return {r["header"]: r["files"] for r in first.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()}
 
 
-def read_csv_feed(spark: SparkSession, path: str | list[str], *, infer_types: bool = False) -> DataFrame:
+def read_csv_feed(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Scan CSV extracts with a header into a text feed with lineage columns.
 
     Returns the data columns by header name plus `feed_seq` (source order over
     all files: file path, then position), `source_file`, `line_no` and
-    `received_at` (the file's modification time).
+    `received_at` (the file's modification time). Files with the same header
+    are read together; columns that a file lacks are null.
     """
-    reader = spark.read.option("header", True).option("inferSchema", infer_types).option("mode", "PERMISSIVE")
-    raw = reader.csv(path)
-    data_columns = list(raw.columns)
-    scanned = raw.select(
-        *[F.col(f"`{c}`") for c in data_columns],
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.monotonically_increasing_id().alias("_row_id"),
-    )
+    scanned = None
+    for header, files in sorted(_files_by_header(spark, path).items()):
+        names = next(csv.reader([header.removeprefix("\ufeff")]))
+        schema = StructType([StructField(name, StringType()) for name in names])
+        part = spark.read.schema(schema).option("header", True).option("enforceSchema", True).csv(files).select(
+            *[F.col(f"`{c}`") for c in names],
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+        )
+        scanned = part if scanned is None else scanned.unionByName(part, allowMissingColumns=True)
+    if scanned is None:
+        raise ValueError(f"no CSV file with a header under {path}")
+    lineage = {"source_file", "_block", "received_at"}
+    data_columns = [c for c in scanned.columns if c not in lineage]
+    scanned = scanned.withColumn("_row_id", F.monotonically_increasing_id())
     splits = scanned.groupBy("source_file", "_block").agg(
         F.min("_row_id").alias("_first_id"), F.count(F.lit(1)).alias("_rows")
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 FEED_TABLE = "insurance_feed"
 FILES_TABLE = "feed_files"
@@ -26,6 +28,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The Parquet table at `path`, or None when nothing was written there; any other error is raised."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
     """The delivered feed lines, every data column as text, with lineage columns."""
     return read_table(spark, root, FEED_TABLE)

@@ -24,7 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
+
+from policyflow.sources.tables import read_if_written
 
 COMMIT_SCHEMA = (
     "commit_id bigint, table_name string, segments array<string>, table_schema string, committed_at timestamp, "
@@ -66,10 +67,7 @@ class ParquetStore:
         return f"{self.root}/_commits"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except AnalysisException:
-            return None
+        return read_if_written(self.spark, self.commits_path, COMMIT_SCHEMA)
 
     def state(self) -> dict[str, TableState]:
         """Latest published state of every table (a small read of commit records)."""
@@ -92,9 +90,17 @@ class ParquetStore:
 
     def read(self, table: str) -> DataFrame:
         """Current contents of `table`; an empty frame with its schema when it holds no segment."""
-        st = self.state().get(table)
-        if st is None:
-            raise KeyError(f"table {table!r} does not exist in {self.root}")
+        return self.read_together(table)[table]
+
+    def read_together(self, *tables: str) -> dict[str, DataFrame]:
+        """Current contents of several tables as of one commit, so that a load is seen in all of them or in none."""
+        state = self.state()
+        missing = [t for t in tables if t not in state]
+        if missing:
+            raise KeyError(f"tables {missing} do not exist in {self.root}")
+        return {t: self._rows(state[t]) for t in tables}
+
+    def _rows(self, st: TableState) -> DataFrame:
         if not st.segments:
             return self.spark.createDataFrame([], st.schema)
         return self.spark.read.schema(st.schema).parquet(*st.segments)
