@@ -18,6 +18,7 @@ from policyflow.plans import (
     incremental,
     inspection,
     layouts,
+    load_checks,
     loads,
     models,
     parents,
@@ -26,7 +27,7 @@ from policyflow.plans import (
     sketches,
 )
 from policyflow.session import scratch_path
-from policyflow.sources import read_feed, read_feed_files, read_store
+from policyflow.sources import STORE_TABLES, read_feed, read_feed_files, read_store
 
 
 def cleaned(spark: SparkSession, root: str) -> DataFrame:
@@ -194,14 +195,14 @@ def new_agent_rows(spark: SparkSession, root: str) -> DataFrame:
 def new_payment_rows(spark: SparkSession, root: str) -> DataFrame:
     """Payment rows an incremental load inserts."""
     return incremental.new_child_rows(
-        cleaned(spark, root), read_store(spark, root, "store_policy"), read_store(spark, root, "store_payments"), "payments"
+        cleaned(spark, root), read_store(spark, root, "store_payments"), "payments"
     )
 
 
 def new_claim_rows(spark: SparkSession, root: str) -> DataFrame:
     """Claim rows an incremental load inserts."""
     return incremental.new_child_rows(
-        cleaned(spark, root), read_store(spark, root, "store_policy"), read_store(spark, root, "store_claims"), "claims"
+        cleaned(spark, root), read_store(spark, root, "store_claims"), "claims"
     )
 
 
@@ -220,6 +221,31 @@ def orphan_children(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _stores(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {name: read_store(spark, root, name) for name in STORE_TABLES}
+
+
+def store_reference_check(spark: SparkSession, root: str) -> DataFrame:
+    """References between the stored tables whose parent row is missing."""
+    return load_checks.store_reference_check(_stores(spark, root))
+
+
+def incremental_skip_report(spark: SparkSession, root: str) -> DataFrame:
+    """Keys for which an incremental load would skip feed lines, and how many."""
+    return load_checks.incremental_skip_report(cleaned(spark, root), _stores(spark, root))
+
+
+def refresh_loss_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stored policies, payments and claims that a full refresh from this feed would lose."""
+    clean = cleaned(spark, root)
+    loaded = {
+        "policy": final_load.policy_table(clean),
+        "payments": final_load.payments_table(clean),
+        "claims": final_load.claims_table(clean),
+    }
+    return load_checks.refresh_loss_report(loaded, _stores(spark, root))
+
+
 # --- analytics -------------------------------------------------------------------------
 
 

@@ -96,8 +96,12 @@ def nonnull_keys(df: DataFrame, key: str, name: str | None = None) -> DataFrame:
 
 
 def without_keys(df: DataFrame, existing: DataFrame, key: str) -> DataFrame:
-    """Rows whose `key` matches no key in `existing` (anti join); null keys never match, so they stay."""
-    return df.join(existing, on=key, how="left_anti")
+    """Rows whose `key` matches no key in `existing` (anti join); null keys never match, so they stay.
+
+    Null keys pass beside the join, where they would all meet in one task.
+    """
+    keyed, rest = df.where(F.col(_q(key)).isNotNull()), df.where(F.col(_q(key)).isNull())
+    return keyed.join(existing, on=key, how="left_anti").select(*[_q(c) for c in df.columns]).union(rest)
 
 
 def with_parent(df: DataFrame, parents: DataFrame, key: str) -> DataFrame:

@@ -23,8 +23,9 @@ def orphan_children(claims: DataFrame, payments: DataFrame, stored_policies: Dat
     children = claims.select(F.lit("claim").alias("child"), "policy_number").unionByName(
         payments.select(F.lit("payment").alias("child"), "policy_number")
     )
-    orphans = keys.without_keys(children, keys.nonnull_keys(stored_policies, "policy_number"), "policy_number")
-    return orphans.groupBy("child", "policy_number").agg(F.count(F.lit(1)).alias("rows"))
+    # Counted first, a policy with very many rows is one row in the join.
+    counted = children.groupBy("child", "policy_number").agg(F.count(F.lit(1)).alias("rows"))
+    return keys.without_keys(counted, keys.nonnull_keys(stored_policies, "policy_number"), "policy_number")
 
 
 PAYMENTS_WITH_PARENT_SQL = (

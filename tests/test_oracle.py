@@ -17,6 +17,7 @@ SQL_MODULES = [
     "policyflow.plans.layouts",
     "policyflow.plans.incremental",
     "policyflow.plans.parents",
+    "policyflow.plans.load_checks",
     "policyflow.plans.analytics",
     "policyflow.plans.quality",
     "policyflow.plans.history",
