@@ -2,8 +2,10 @@
 
 Every job takes `(spark, root)`, where `root` holds `insurance_feed.parquet`,
 `feed_files.parquet` and the `store_*.parquet` target tables, and returns a
-DataFrame. Most are lazy; the loads, the address history, entity resolution and
-the models run Spark jobs at once.
+DataFrame. Most are lazy; entity resolution, the models and all jobs that write
+tables (loads, histories, quarantine, merged policies) run at once. Those write
+to a new store under the checkpoint folder; the functions in `policyflow.plans`
+take the store of your choice.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from policyflow.operators.cleaning import clean_feed as _clean
 from policyflow.plans import (
+    actuarial,
     analytics,
     final_load,
     history,
@@ -27,7 +30,8 @@ from policyflow.plans import (
     sketches,
 )
 from policyflow.session import scratch_path
-from policyflow.sources import STORE_TABLES, read_feed, read_feed_files, read_store
+from policyflow.sources import STORE_TABLES, read_extracts, read_feed, read_feed_files, read_store
+from policyflow.stores.parquet_store import ParquetStore
 
 
 def cleaned(spark: SparkSession, root: str) -> DataFrame:
@@ -305,8 +309,9 @@ def policy_payment_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def policy_merge_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Stored policies upserted with the feed's latest lines."""
-    return analytics.policy_merge_latest(cleaned(spark, root), read_store(spark, root, "store_policy"))
+    """Stored policies upserted with the feed's latest lines, written as a merged policy table."""
+    merged = analytics.policy_merge_latest(cleaned(spark, root), read_store(spark, root, "store_policy"))
+    return loads.replace_table(merged, scratch_path(spark, "merged"), "policy")
 
 
 def policy_state_as_of(spark: SparkSession, root: str) -> DataFrame:
@@ -314,12 +319,23 @@ def policy_state_as_of(spark: SparkSession, root: str) -> DataFrame:
     return analytics.policy_state_as_of(cleaned(spark, root))
 
 
+def claim_development_triangle(spark: SparkSession, root: str) -> DataFrame:
+    """Claims by month of occurrence and months until reported, per line of business."""
+    return actuarial.claim_development_triangle(cleaned(spark, root), read_feed(spark, root))
+
+
+def earned_loss_ratio_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Claims against the premium earned in each month, per insurer."""
+    return actuarial.earned_loss_ratio_by_month(cleaned(spark, root))
+
+
 # --- quality ---------------------------------------------------------------------------
 
 
 def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine of dropped lines and nulled or defaulted values."""
-    return quality.rejected_rows(read_feed(spark, root))
+    """Quarantine table of dropped lines and nulled or defaulted values."""
+    rejected = quality.rejected_rows(read_feed(spark, root))
+    return loads.replace_table(rejected, scratch_path(spark, "rejected"), loads.QUARANTINE)
 
 
 def invalid_value_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -343,8 +359,10 @@ def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Validation of each delivered file."""
-    return quality.feed_validation(read_feed(spark, root), read_feed_files(spark, root))
+    """Validation of each delivered file; the lines of invalid files are set apart."""
+    return loads.validate_feed(
+        spark, read_feed(spark, root), read_feed_files(spark, root), scratch_path(spark, "validation")
+    )
 
 
 def header_table_guard(spark: SparkSession, root: str) -> DataFrame:
@@ -398,12 +416,39 @@ def plain_split_load(spark: SparkSession, root: str) -> DataFrame:
     return loads.plain_split_load(spark, read_feed(spark, root), scratch_path(spark, "plain"))
 
 
+def rejected_rows_written(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the six final-load tables together with the quarantine table."""
+    return loads.refresh_with_quarantine(spark, read_feed(spark, root), scratch_path(spark, "with-quarantine"))
+
+
+def channel_layout_load(spark: SparkSession, root: str) -> DataFrame:
+    """Write the channel layout to a new store."""
+    return loads.channel_layout_load(spark, read_feed(spark, root), scratch_path(spark, "channel"))
+
+
+def csv_extract_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned records of the branch extracts, with file and position."""
+    return loads.csv_rows(read_extracts(spark, root))
+
+
+def csv_feed_load(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the six final-load tables from the branch extracts in a new store."""
+    return loads.csv_feed_load(spark, read_extracts(spark, root), scratch_path(spark, "csv"))
+
+
 # --- history and entity resolution -------------------------------------------------------
 
 
 def insured_address_history(spark: SparkSession, root: str) -> DataFrame:
-    """Versioned insured-address history per policy."""
-    return history.insured_address_history(cleaned(spark, root))
+    """Versioned insured-address history per policy, written as a table."""
+    store = ParquetStore(spark, scratch_path(spark, "address-history"))
+    return history.write_history(cleaned(spark, root), history.ADDRESS_COLUMNS, store, "insured_address_history")
+
+
+def policy_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Versioned history of each policy's dates and entity ids, written as a table."""
+    store = ParquetStore(spark, scratch_path(spark, "policy-history"))
+    return history.write_history(cleaned(spark, root), history.POLICY_COLUMNS, store, "policy_history")
 
 
 def insured_entity_resolution(spark: SparkSession, root: str) -> DataFrame:

@@ -44,13 +44,14 @@ def with_bucket(df: DataFrame, order: str, lo: int, width: int) -> DataFrame:
 
 
 def mark_changes(
-    df: DataFrame, key: str, order: str, value: str, flag: str = "changed", rows_per_bucket: int = ROWS_PER_BUCKET
+    df: DataFrame, key: str, order: str, value: str, ranges: tuple[int, int], flag: str = "changed"
 ) -> DataFrame:
     """Add `flag`: true on each key's first row and wherever `value` differs from the previous row's.
 
-    Nulls compare equal to nulls; a null and a value differ.
+    Nulls compare equal to nulls; a null and a value differ. `value` may be a
+    struct, to follow several columns at once. `ranges` comes from `bucket_width`.
     """
-    lo, width = bucket_width(df, order, rows_per_bucket)
+    lo, width = ranges
     b = with_bucket(df, order, lo, width)
     in_bucket = Window.partitionBy(_q(key), F.col(_B)).orderBy(_q(order))
     b = b.withColumn("_prev", F.lag(_q(value)).over(in_bucket)).withColumn(
@@ -75,12 +76,12 @@ def number_within_key(
     df: DataFrame,
     key: str,
     order: str,
+    ranges: tuple[int, int],
     number: str = "n",
     next_order: str = "next_order",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Add `number` (1, 2, ... by `order` within the key) and `next_order` (the next row's order, null for the last)."""
-    lo, width = bucket_width(df, order, rows_per_bucket)
+    lo, width = ranges
     b = with_bucket(df, order, lo, width)
     in_bucket = Window.partitionBy(_q(key), F.col(_B)).orderBy(_q(order))
     b = b.withColumn("_local", F.row_number().over(in_bucket)).withColumn("_next", F.lead(_q(order)).over(in_bucket))

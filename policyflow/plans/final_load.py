@@ -8,6 +8,8 @@ cleaned feed. `insured`, `premium` and `agents` take each policy's first line;
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from policyflow.operators import cleaning, keys
@@ -68,19 +70,27 @@ def agents_table(firsts: DataFrame) -> DataFrame:
     return cleaning.drop_unknown(firsts.select("policy_number", *AGENT_COLUMNS), "agent_name")
 
 
-def claims_table(clean: DataFrame) -> DataFrame:
-    """Every cleaned line whose claim date parsed, duplicates kept."""
-    return cleaning.drop_missing(clean, "claim_date").select("policy_number", *CLAIM_COLUMNS)
+def claims_table(clean: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
+    """Every cleaned line whose claim date parsed, duplicates kept; `lineage` columns come first."""
+    return cleaning.drop_missing(clean, "claim_date").select(*lineage, "policy_number", *CLAIM_COLUMNS)
+
 
+def payments_table(clean: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
+    """Cleaned lines whose payment status is not exactly 'Unknown', with every column named like payment.
 
-def payments_table(clean: DataFrame) -> DataFrame:
-    """Cleaned lines whose payment status is not exactly 'Unknown', with every column named like payment."""
-    return cleaning.select_matching(cleaning.drop_unknown(clean, "payment_status"), "payment", ["policy_number"])
+    `lineage` columns come first.
+    """
+    paid = cleaning.drop_unknown(clean, "payment_status")
+    return cleaning.select_matching(paid, "payment", [*lineage, "policy_number"])
 
 
-def normalize(clean: DataFrame) -> dict[str, DataFrame]:
-    """All six tables of the final load over one cleaned feed, in load order."""
-    firsts = first_lines(clean)
+def normalize(clean: DataFrame, firsts: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All six tables of the final load over one cleaned feed, in load order.
+
+    A load that has written `first_lines(clean)` passes it as `firsts`, so
+    that the three tables taken from it do not each repeat the aggregate.
+    """
+    firsts = first_lines(clean) if firsts is None else firsts
     tables = {
         "policy": policy_table(clean),
         "agents": agents_table(firsts),

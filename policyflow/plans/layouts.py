@@ -1,7 +1,8 @@
-"""The plain, deduplicated and entity-id layouts of the six target tables.
+"""The plain, deduplicated, entity-id and channel layouts of the six target tables.
 
 * plain: bare projections of the cleaned feed, one row per line.
 * deduplicated: whole-line repeats removed, then one row per natural key.
+* channel: the entity-id layout with birth date and agent channel.
 * entity-id: `policy` points at insured, agent and premium ids; each table is
   keyed on its id and takes the first line of each non-null id.
 
@@ -11,6 +12,7 @@ Each layout is a list of `TableSpec`s; the same projection code serves all.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from policyflow.operators import keys
 from policyflow.operators.cleaning import with_clean_feed
@@ -81,6 +83,46 @@ ENTITY_SPECS = [
     TableSpec("agents", ("agent_id", "agent_name", "agent_email"), key=("agent_id",)),
 ]
 
+# The channel layout keeps birth date and agent channel: column names there and in the feed, the key first.
+CHANNEL_TABLES = {
+    "policy": {
+        "policy_number": "policy_number",
+        "start_date": "policy_start_date",
+        "end_date": "policy_end_date",
+        "insured_id": "insured_id",
+        "agent_id": "agent_id",
+        "premium_id": "premium_id",
+    },
+    "insured": {
+        "insured_id": "insured_id",
+        "first_name": "first_name",
+        "last_name": "last_name",
+        "gender": "insured_gender",
+        "dob": "dob",
+        "address": "insured_address",
+    },
+    "premium": {
+        "premium_id": "premium_id",
+        "premium_amount": "premium_amount",
+        "deductible_amount": "deductible_amount",
+        "coverage_limit": "coverage_limit",
+    },
+    "payments": {
+        "policy_id": "policy_number",
+        "payment_status": "payment_status",
+        "payment_date": "payment_date",
+        "payment_amount": "payment_amount",
+        "payment_method": "payment_method",
+    },
+    "claims": {
+        "policy_id": "policy_number",
+        "claim_status": "claim_status",
+        "claim_date": "claim_date",
+        "claim_amount": "claim_amount",
+    },
+    "agents": {"agent_id": "agent_id", "agent_name": "agent_name", "agent_channel": "agent_channel"},
+}
+
 ENTITY_SPEC = {s.name: s for s in ENTITY_SPECS}
 DEDUPED_SPEC = {s.name: s for s in DEDUPED_SPECS}
 
@@ -109,6 +151,13 @@ def entity_table(clean: DataFrame, name: str) -> DataFrame:
     )
 
 
+def channel_table(clean: DataFrame, name: str) -> DataFrame:
+    """First line of each non-null key of channel-layout table `name`, plus every line with a null key."""
+    columns = CHANNEL_TABLES[name]
+    lines = clean.select("feed_seq", *[F.col(source).alias(column) for column, source in columns.items()])
+    return keys.first_per_nonnull_key(lines, next(iter(columns))).select(*columns)
+
+
 def _first_by_key_sql(columns: tuple[str, ...], key: tuple[str, ...]) -> str:
     return with_clean_feed(
         f"SELECT {', '.join(columns)} FROM (SELECT *, row_number() OVER (PARTITION BY {', '.join(key)} "

@@ -209,6 +209,13 @@ def feed_validation(raw: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def lines_of_invalid_files(raw: DataFrame, validation: DataFrame) -> DataFrame:
+    """The feed lines, as delivered, of every file that `feed_validation` does not find valid."""
+    # A file whose trailer or header is unknown is not valid either.
+    invalid = validation.where(~F.coalesce("valid", F.lit(False))).select(F.col("file_name").alias("source_file"))
+    return raw.join(invalid, "source_file", "left_semi").select(*[_q(c) for c in raw.columns])
+
+
 def header_table_guard(files: DataFrame) -> DataFrame:
     """Per file and entity-id table: whether the header has every required column, and which are missing.
 

@@ -1,10 +1,13 @@
 """Sources: the Parquet feed and target tables, and CSV extracts."""
 
 from policyflow.sources.csv_feed import read_csv_feed
+from policyflow.sources.csv_extracts import extract_records
 from policyflow.sources.tables import (
+    EXTRACTS_TABLE,
     FEED_TABLE,
     FILES_TABLE,
     STORE_TABLES,
+    read_extracts,
     read_feed,
     read_feed_files,
     read_store,
@@ -13,10 +16,13 @@ from policyflow.sources.tables import (
 )
 
 __all__ = [
+    "EXTRACTS_TABLE",
     "FEED_TABLE",
     "FILES_TABLE",
     "STORE_TABLES",
+    "extract_records",
     "read_csv_feed",
+    "read_extracts",
     "read_feed",
     "read_feed_files",
     "read_store",

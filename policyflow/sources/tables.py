@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 FEED_TABLE = "insurance_feed"
 FILES_TABLE = "feed_files"
+EXTRACTS_TABLE = "raw_extracts"
 STORE_TABLES = [
     "store_policy",
     "store_insured",
@@ -49,6 +50,11 @@ def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, FILES_TABLE)
 
 
+def read_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per branch extract, its whole CSV text in `content`."""
+    return read_table(spark, root, EXTRACTS_TABLE)
+
+
 def read_store(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A target table as it stood before the load (one of `STORE_TABLES`)."""
     if name not in STORE_TABLES:

@@ -18,6 +18,7 @@ SQL_MODULES = [
     "policyflow.plans.incremental",
     "policyflow.plans.parents",
     "policyflow.plans.load_checks",
+    "policyflow.plans.actuarial",
     "policyflow.plans.analytics",
     "policyflow.plans.quality",
     "policyflow.plans.history",

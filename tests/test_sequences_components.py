@@ -20,7 +20,7 @@ from tests.conftest import data_dir
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_address_history_matches_sql_for_any_bucket_size(spark, scale, rows_per_bucket):
     root = data_dir(scale)
-    df = history.insured_address_history(jobs.cleaned(spark, root), rows_per_bucket=rows_per_bucket)
+    df = history.versions(jobs.cleaned(spark, root), history.ADDRESS_COLUMNS, rows_per_bucket)
     assert_same(df, root, INSURED_ADDRESS_HISTORY_SQL)
 
 
@@ -30,7 +30,7 @@ def test_address_history_small_cases(spark):
         ("P2", 10, None), ("P2", 11, "b"), ("P3", 20, "c"),
     ]
     df = spark.createDataFrame(rows, "policy_number string, feed_seq long, insured_address string")
-    got = sorted(tuple(r) for r in history.insured_address_history(df, rows_per_bucket=2).collect())
+    got = sorted(tuple(r) for r in history.versions(df, history.ADDRESS_COLUMNS, rows_per_bucket=2).collect())
     assert got == [
         ("P1", 1, "a", 1, 3, False), ("P1", 2, None, 3, 5, False), ("P1", 3, "a", 5, None, True),
         ("P2", 1, None, 10, 11, False), ("P2", 2, "b", 11, None, True), ("P3", 1, "c", 20, None, True),
