@@ -6,11 +6,13 @@ orders, each beginning with other positions, so that near-duplicates stand close
 
 In each order, documents that agree in the first `DEPTH` positions form a region. A document is compared with the
 region's centre, the member that is found in the largest regions over all orders: for copies of one text this is the text
-with the fewest changes. In a region that the centres leave in several groups, documents are then compared with their
-neighbours in the order, which share the longest prefix and so go as deep as the region is dense. The number of
-comparisons grows with the number of documents, not with the square of a region.
+with the fewest changes.
 
-Signatures only propose. Every link is confirmed on the full sets.
+The members of regions that the centres leave in several groups are then joined on their rarest phrases. Two sets can
+only have `SIMILARITY` hundredths in common if they share one of these, early enough in both for the rest to suffice, so
+no link between two groups is passed over. Phrases of a template that all members hold come last and pair nothing.
+
+Both steps only propose. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -37,8 +39,8 @@ ORDERS, OWN_POSITIONS = 16, 4
 #: Positions in which the members of a region agree. Sets with 3/4 in common share a region in one of 16 orders in all but 2 of 10^6 cases.
 DEPTH = 2
 
-#: Neighbours on each side that a document is compared with in an order.
-NEIGHBOURS = 4
+#: Phrases are ordered by how common they are in one of `SAMPLE` documents, counted in 2^`TABLE_BITS` cells. Any order finds all links; a good one is fast.
+SAMPLE, TABLE_BITS = 8, 20
 
 #: Signatures that agree in fewer positions than this are not compared in full; sets with 3/4 in common agree in 48.
 LEAST_AGREEMENT = 34
@@ -117,13 +119,12 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def _orders(signed: DataFrame) -> DataFrame:
-    """(doc_id, order, region, rest): one row for each sorted order; `rest` are the positions after those of the region."""
+    """(doc_id, region): one row for each sorted order."""
     rows = []
     for t in range(ORDERS):
-        at = [(t * OWN_POSITIONS + i) % _POSITIONS for i in range(DEPTH + 6)]
-        values = [F.get("signature", F.lit(i)) for i in at]
-        rows.append(F.struct(F.lit(t).alias("order"), F.xxhash64(F.lit(t), *values[:DEPTH]).alias("region"), F.array(*values[DEPTH:]).alias("rest")))
-    return signed.select("doc_id", F.explode(F.array(*rows)).alias("o")).select("doc_id", "o.*")
+        values = [F.get("signature", F.lit(t * OWN_POSITIONS + i)) for i in range(DEPTH)]
+        rows.append(F.xxhash64(F.lit(t), *values))
+    return signed.select("doc_id", F.explode(F.array(*rows)).alias("region"))
 
 
 def _dense(orders: DataFrame) -> DataFrame:
@@ -142,24 +143,66 @@ def _centre_pairs(dense: DataFrame) -> DataFrame:
     return pairs.where(F.col("doc_id") != F.col("b")).select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
 
 
-def _neighbour_pairs(dense: DataFrame, groups: DataFrame) -> DataFrame:
-    """(a, b): documents of one region, close together in its order, that are in different groups so far."""
+def _open_documents(dense: DataFrame, groups: DataFrame) -> DataFrame:
+    """(doc_id, component): members of regions that hold several groups so far. The centre settles a region of two."""
+    labelled = dense.where("members > 2").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    several = labelled.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("region").checkpoint()
+    return labelled.join(small_side(several), "region", "left_semi").select("doc_id", "component").distinct()
+
+
+def _commonness(texts: DataFrame) -> np.ndarray:
+    """For each cell of phrase hashes, by their first bits, how common its phrases are, on a logarithmic scale."""
 
-    def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tail = None
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingle, total = Shingler(), np.zeros(1 << TABLE_BITS, np.int64)
         for batch in batches:
-            rows = batch if tail is None else pd.concat([tail, batch], ignore_index=True)
-            region, doc, group = (rows[c].to_numpy() for c in ("region", "doc_id", "component"))
-            for k in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
-                near = (region[k:] == region[:-k]) & (group[k:] != group[:-k])
-                x, y = doc[k:][near], doc[:-k][near]
-                yield pd.DataFrame({"a": np.maximum(x, y), "b": np.minimum(x, y)})
-            tail = rows.tail(NEIGHBOURS)
+            for text in batch["text"]:
+                total[shingle(text) >> np.uint64(64 - TABLE_BITS)] += 1
+        cells = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": cells, "n": total[cells]})
 
-    labelled = dense.where("members > 2").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    several = labelled.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("region")
-    ordered = labelled.join(several, "region", "left_semi").repartitionByRange("region", "rest", "doc_id").sortWithinPartitions("region", "rest", "doc_id")
-    return ordered.select("region", "doc_id", "component").mapInPandas(pair, "a long, b long").distinct()
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).select("text")
+    counted = sample.mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(1 << TABLE_BITS, np.uint8)
+    table[counted["cell"].to_numpy()] = np.minimum(255, 8 * np.log2(1 + counted["n"].to_numpy()))
+    return table
+
+
+def _rare_phrase_pairs(opened: DataFrame, docs: DataFrame) -> DataFrame:
+    """(a, b): documents of different groups that may have `SIMILARITY` hundredths of their union in common, and all that have.
+
+    Sets of x and y phrases need `SIMILARITY` / (100 + `SIMILARITY`) of x + y in common. In an order of all phrases, the
+    first that they share must have so many behind it in both, itself included.
+    """
+    texts = docs.select("doc_id", "text").join(small_side(opened), "doc_id")
+    table = _commonness(texts)
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingle = Shingler()
+        for batch in batches:
+            for doc, component, text in zip(batch["doc_id"], batch["component"], batch["text"], strict=True):
+                own = shingle(text)
+                own = own[np.argsort(table[own >> np.uint64(64 - TABLE_BITS)], kind="stable")]
+                left = np.arange(len(own), 0, -1)
+                first = 100 * left >= SIMILARITY * len(own)
+                yield pd.DataFrame({"doc_id": doc, "component": component, "size": len(own), "left": left[first], "phrase": own[first].view(np.int64)})
+
+    # The phrases are worked out twice, which is cheaper than to write those that only one group holds.
+    phrases = texts.mapInPandas(rarest, "doc_id long, component long, size int, left int, phrase long")
+    ends = phrases.groupBy("phrase").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+    shared = ends.where("x != y").select("phrase").checkpoint()
+    rows = phrases.join(small_side(shared), "phrase").checkpoint()
+
+    # Of two groups, one at least is not the phrase's largest: a group of any size is joined with the others, not with itself.
+    sizes = rows.groupBy("phrase", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("phrase").agg(F.max(F.struct("n", "component"))["component"].alias("largest")).checkpoint()
+    marked = rows.join(small_side(largest), "phrase").withColumn("main", F.col("component") == F.col("largest")).drop("largest").checkpoint()
+    others = marked.where("not main").drop("main").checkpoint()
+    one, two = small_side(others).alias("one"), marked.alias("two")
+    common = (100 + SIMILARITY) * F.least("one.left", "two.left") >= SIMILARITY * (F.col("one.size") + F.col("two.size"))
+    once = F.col("two.main") | (F.col("one.doc_id") > F.col("two.doc_id"))
+    met = one.join(two, (F.col("one.phrase") == F.col("two.phrase")) & (F.col("one.component") != F.col("two.component")) & once & common)
+    return met.select(F.greatest("one.doc_id", "two.doc_id").alias("a"), F.least("one.doc_id", "two.doc_id").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
@@ -207,7 +250,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     dense = _dense(_orders(distinct)).checkpoint()
     links = _confirmed(_centre_pairs(dense), distinct, docs).checkpoint()
     groups = linked_components(links).withColumnRenamed("node", "doc_id")
-    more = _confirmed(_neighbour_pairs(dense, groups), distinct, docs)
+    more = _confirmed(_rare_phrase_pairs(_open_documents(dense, groups).checkpoint(), docs), distinct, docs)
     same = copies.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     found = linked_components(links.unionByName(more).unionByName(same))
     component = F.coalesce("component", "doc_id")

@@ -257,6 +257,18 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    rng = random.Random(17)
+    template = prose(rng, 300)
+    texts = []
+    for _ in range(150):
+        # Pages share 71% with each other, and 76% with the one page that goes on with the same words.
+        more = prose(rng, 11)
+        texts += [f"{template} {more} {prose(rng, 49)}" for _ in range(2)]
+    rows = nd.near_duplicates(documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 for i in range(300)}
+
+
 def test_repeated_passages_stay_once(spark):
     rng = random.Random(8)
     passage = [prose(rng, 30) for _ in range(3)]
