@@ -96,14 +96,16 @@ def normalise(text: str) -> tuple[str, list[tuple[int, int]]]:
 
 
 def find_personal_data(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
-    """Plain and disguised data of a text; a disguised span never overlaps a plain one."""
+    """Plain and disguised data of a text.
+
+    Where only a part of a disguised identifier reads as plain data, both spans are listed and overlap.
+    """
     plain = find_plain(text)
     if not _HINT.search(text):
         return plain, []
     clear, spans = normalise(text)
     mapped = [(kind, spans[a][0], spans[b - 1][1]) for kind, a, b in find_plain(clear)]
-    taken = sorted((a, b) for _, a, b in plain)
-    return plain, [x for x in mapped if not any(a < x[2] and x[1] < b for a, b in taken)]
+    return plain, [(kind, a, b) for kind, a, b in mapped if not any(k == kind and c <= a and b <= d for k, c, d in plain)]
 
 
 def _listed(spans: list[tuple[str, int, int]]) -> str:

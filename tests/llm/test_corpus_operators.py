@@ -171,6 +171,15 @@ def test_mask_replaces_every_span(spark):
     assert [r["text"] for r in mask(docs).orderBy("doc_id").collect()] == ["to <email>, or <email> now", None]
 
 
+def test_partly_disguised_data_is_masked_whole(spark):
+    # Made up for the test: a Cyrillic letter in the address, and a number that ends in words.
+    mail, phone = "j\u043ehn@example.com", "+1 555 0100 22 three four"
+    assert find_personal_data(mail) == ([("email", 2, 16)], [("email", 0, 16)])
+    assert find_personal_data(phone) == ([("phone", 0, 14)], [("phone", 0, 25)])
+    docs = documents(spark, [f"to {mail} now", f"call {phone} now"])
+    assert [r["text"] for r in mask(docs).orderBy("doc_id").collect()] == ["to <email> now", "call <phone> now"]
+
+
 def test_secrets_known_and_random(spark):
     rng = random.Random(5)
     key = lambda n: "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnpqrstuvwxyz0123456789", k=n))
