@@ -1,18 +1,18 @@
-"""Line dedup by pairwise alignment.
+"""Line dedup by shared runs of lines.
 
-Passages that recur across documents are removed from all but the first. Lines that several documents hold lead to the
-pairs that overlap: each later document is paired with the first holder of each such line, so a line in a third of all
-documents gives one pair per document, not one for every two. The common lines of a pair are aligned by patience
-diff, which anchors on lines that are unique in both and works outwards, so chance repeats out of order don't match.
-Aligned runs of enough words are deleted from the later document.
+Passages that recur across documents are removed from all but the first. A passage is a run of lines with enough words.
+Every such run is made up of shortest runs: those that reach the number of words from one of its lines on, or back from
+one. They depend on nothing but the passage, so documents that share it share them, wherever it stands, in whatever
+order and however often. A shortest run is deleted from all documents but the first that holds it. A document has at
+most two for each line, so the work grows with the text, not with the number of documents that overlap.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from hashlib import blake2b
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,58 +20,33 @@ from pyspark.sql import functions as F
 from policyflow.llm.texts import row_key, small_side, word_count
 from policyflow.session import checkpoint_root
 
-#: Fewest words in an aligned run of lines that is deleted.
+#: Fewest words in a run of lines that is deleted.
 LEAST_WORDS = 40
 
 
-def patience_pairs(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Positions of the lines that two documents have in common, in the order of both.
+def shortest_runs(places: Sequence[int], words: Sequence[int], least_words: int) -> Iterator[tuple[int, int]]:
+    """First and last index of the shortest runs with enough words from each line on and back from each line.
 
-    Lines unique in both are matched in their longest common order; the gaps between them are then treated alike. Equal
-    lines next to a match extend it.
+    Lines follow each other in a run if their places do.
     """
-    out: list[tuple[int, int]] = []
-    work = [(0, len(a), 0, len(b))]
-    while work:
-        a_from, a_to, b_from, b_to = work.pop()
-        while a_from < a_to and b_from < b_to and a[a_from] == b[b_from]:
-            out.append((a_from, b_from))
-            a_from, b_from = a_from + 1, b_from + 1
-        while a_from < a_to and b_from < b_to and a[a_to - 1] == b[b_to - 1]:
-            a_to, b_to = a_to - 1, b_to - 1
-            out.append((a_to, b_to))
-        in_a, in_b = Counter(a[a_from:a_to]), Counter(b[b_from:b_to])
-        place = {b[j]: j for j in range(b_from, b_to) if in_b[b[j]] == 1}
-        unique = [(i, place[a[i]]) for i in range(a_from, a_to) if in_a[a[i]] == 1 and a[i] in place]
-        anchors = _rising(unique)
-        edges = [(a_from - 1, b_from - 1), *anchors, (a_to, b_to)]
-        out += anchors
-        if anchors:
-            work += [(i + 1, k, j + 1, m) for (i, j), (k, m) in zip(edges, edges[1:], strict=False) if i + 1 < k and j + 1 < m]
-    return sorted(out)
-
-
-def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest part of the pairs, which are in order of their first number, in which the second rises too."""
-    tails: list[int] = []
-    ends: list[int] = []
-    before: list[int] = []
-    for n, (_, j) in enumerate(pairs):
-        at = bisect_left(tails, j)
-        before.append(ends[at - 1] if at else -1)
-        tails[at : at + 1], ends[at : at + 1] = [j], [n]
-    out, n = [], ends[-1] if ends else -1
-    while n >= 0:
-        out.append(pairs[n])
-        n = before[n]
-    return out[::-1]
+    start = begun = total = 0
+    for end, n in enumerate(words):
+        if end and places[end] != places[end - 1] + 1:
+            start, begun, total = end, end, 0
+        total += n
+        while start < end and total - words[start] >= least_words:
+            total -= words[start]
+            start += 1
+        if total >= least_words:
+            yield from ((i, end) for i in range(min(begun, start), start + 1))
+            begun = start + 1
 
 
 def _shared_lines(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, place, at, line, words, first_row) for lines that two documents hold or more.
+    """(row, doc_id, place, at, line, words) for lines that two documents hold or more.
 
-    `at` counts all lines from 0, `place` those with a word. The first holder has the smallest id. Writing the holders
-    before they are joined leaves the join free to split the rows of a very common line.
+    `at` counts all lines from 0, `place` those with a word. Writing the shared lines before they are joined leaves the
+    join free to split the rows of a very common line.
     """
     lines = F.filter(
         F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), line.alias("line"))),
@@ -79,42 +54,36 @@ def _shared_lines(docs: DataFrame) -> DataFrame:
     )
     rows = docs.where("text is not null").select("doc_id", row_key().alias("row"), F.posexplode(lines).alias("place", "x"))
     hashed = rows.select("row", "doc_id", "place", "x.at", F.xxhash64("x.line").alias("line"), word_count(F.col("x.line")).alias("words"))
-    holders = hashed.groupBy("line").agg(
-        F.min(F.struct("doc_id", "row")).alias("first"), F.min("row").alias("low"), F.max("row").alias("high")
-    )
-    shared = holders.where("low != high").select("line", F.col("first.row").alias("first_row")).checkpoint()
+    holders = hashed.groupBy("line").agg(F.min("row").alias("low"), F.max("row").alias("high"))
+    shared = holders.where("low != high").select("line").checkpoint()
     return hashed.join(small_side(shared), "line")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """(row, lines): the lines, counted from 0, to delete from documents whose `row_key` is `row`."""
     checkpoint_root(docs.sparkSession)
-    shared = _shared_lines(docs).distinct().checkpoint()
     line = F.struct("place", "at", "line", "words")
-    texts = shared.groupBy("row").agg(F.array_sort(F.collect_list(line)).alias("lines")).checkpoint()
-    pairs = shared.where("row != first_row").select("row", F.col("first_row").alias("first")).distinct()
-    both = pairs.join(texts, "row").join(texts.select(F.col("row").alias("first"), F.col("lines").alias("earlier")), "first")
-
-    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [(row, _deleted(own, earlier, least_words)) for row, own, earlier in zip(batch["row"], batch["lines"], batch["earlier"], strict=True)]
-            yield pd.DataFrame([x for x in found if x[1]], columns=["row", "lines"])
-
-    deleted = both.select("row", "lines", "earlier").mapInPandas(align, "row long, lines array<int>")
-    return deleted.groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
-
-
-def _deleted(own: list[dict], earlier: list[dict], least_words: int) -> list[int]:
-    """Lines of a document in aligned runs of enough words; a run has no other line with a word between, in either text."""
-    runs: list[list[dict]] = []
-    last = None
-    for i, j in patience_pairs([x["line"] for x in own], [x["line"] for x in earlier]):
-        here = (own[i]["place"], earlier[j]["place"])
-        if last is None or here != (last[0] + 1, last[1] + 1):
-            runs.append([])
-        runs[-1].append(own[i])
-        last = here
-    return [x["at"] for run in runs if sum(x["words"] for x in run) >= least_words for x in run]
+    texts = _shared_lines(docs).distinct().groupBy("doc_id", "row").agg(F.array_sort(F.collect_list(line)).alias("lines"))
+
+    @F.pandas_udf("array<struct<run:long,lines:array<int>>>")
+    def runs_of(places: pd.Series, ats: pd.Series, lines: pd.Series, words: pd.Series) -> pd.Series:
+        out = []
+        for place, at, line, n in zip(places, ats, lines, words, strict=True):
+            runs = shortest_runs(place.tolist(), n.tolist(), least_words)
+            out.append([{"run": _key(line[i : k + 1]), "lines": at[i : k + 1]} for i, k in runs])
+        return pd.Series(out, dtype=object)
+
+    found = runs_of("lines.place", "lines.at", "lines.line", "lines.words")
+    runs = texts.select("doc_id", "row", F.explode(found).alias("x")).select("doc_id", "row", "x.*").checkpoint()
+    holders = runs.groupBy("run").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.min("row").alias("low"), F.max("row").alias("high"))
+    first = holders.where("low != high").select("run", F.col("first.row").alias("first_row")).checkpoint()
+    later = runs.join(small_side(first), "run").where("row != first_row")
+    return later.select("row", F.explode("lines").alias("line")).groupBy("row").agg(F.collect_set("line").alias("lines"))
+
+
+def _key(lines: np.ndarray) -> int:
+    """One number for a run of lines."""
+    return int.from_bytes(blake2b(lines.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
 def without_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:

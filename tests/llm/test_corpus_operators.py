@@ -11,7 +11,7 @@ import pytest
 
 from policyflow.llm import near_duplicates as nd
 from policyflow.llm.decontamination import clean_documents, contamination
-from policyflow.llm.line_dedup import patience_pairs, without_repeated_passages
+from policyflow.llm.line_dedup import without_repeated_passages
 from policyflow.llm.pii import find_personal_data, mask, normalise, personal_data
 from policyflow.llm.quality_outliers import ordinary_documents, quality_verdicts
 from policyflow.llm.secret_scan import KINDS, secrets
@@ -288,11 +288,9 @@ def test_repeated_passages_stay_once(spark):
     assert all(t == "\n".join([w.split("\n")[0], w.split("\n")[-1]]) for t, w in zip(got[1:30], texts[1:30], strict=True))
 
 
-def test_patience_pairs_rise_in_both():
-    rng = random.Random(9)
-    for _ in range(200):
-        a, b = ([rng.randint(0, 12) for _ in range(rng.randint(0, 20))] for _ in range(2))
-        pairs = patience_pairs(a, b)
-        assert all(a[i] == b[j] for i, j in pairs)
-        assert all(i < k and j < m for (i, j), (k, m) in zip(pairs, pairs[1:], strict=False))
-    assert patience_pairs([1, 2, 3, 4], [9, 2, 3, 8, 4]) == [(1, 1), (2, 2), (3, 4)]
+def test_repeated_passages_with_scattered_first_holders(spark):
+    rng = random.Random(18)
+    p = [prose(rng, 15) for _ in range(4)]
+    texts = ["\n".join(x) for x in (p[:2], p[2:], p, p)]
+    got = [r["text"] for r in without_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [*texts[:3], ""]
