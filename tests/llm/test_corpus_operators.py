@@ -294,3 +294,23 @@ def test_repeated_passages_with_scattered_first_holders(spark):
     texts = ["\n".join(x) for x in (p[:2], p[2:], p, p)]
     got = [r["text"] for r in without_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()]
     assert got == [*texts[:3], ""]
+
+
+def test_repeated_passages_equal_a_search_for_every_run(spark):
+    rng = random.Random(9)
+    lines = [prose(rng, rng.randint(1, 30)) for _ in range(12)]
+    # The first document holds a passage twice with other lines around it, the second holds it once.
+    x, y, z, *passage = lines[:6]
+    split = [[x, *passage, y, *passage, z], passage, [z, y, x]]
+    split += [[rng.choice(lines) for _ in range(rng.randint(1, 14))] for _ in range(60)]
+    want = []
+    for d, own in enumerate(split):
+        gone = set()
+        for i in range(len(own)):
+            for k in range(i + 1, len(own) + 1):
+                run = own[i:k]
+                if len(" ".join(run).split()) >= 40 and any(e[j : j + k - i] == run for e in split[:d] for j in range(len(e))):
+                    gone |= set(range(i, k))
+        want.append("\n".join(line for i, line in enumerate(own) if i not in gone))
+    got = [r["text"] for r in without_repeated_passages(documents(spark, ["\n".join(t) for t in split])).orderBy("doc_id").collect()]
+    assert got == want
