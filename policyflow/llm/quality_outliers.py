@@ -21,8 +21,11 @@ from policyflow.session import checkpoint_root
 #: Words in a phrase that counts as repeated when a text holds it twice.
 PHRASE = 5
 
-#: Share of a group's documents that its estimate rests on.
-SUPPORT = 0.75
+#: Share of a group's documents that its estimate rests on. With half of them, it holds until junk is nearly the other half.
+SUPPORT = 0.5
+
+#: What the covariance of the nearest half of a normal distribution in 4 dimensions is multiplied with to give that of the whole.
+CONSISTENCY = 2.109
 
 #: Concentration steps; they settle quickly from a robust start.
 STEPS = 4
@@ -139,7 +142,7 @@ def _estimate(rows: DataFrame) -> DataFrame:
     )
     for i, a in enumerate(names):
         for j, b in enumerate(names[: i + 1]):
-            rest = F.col(f"cov_{a}_{b}") + (FEATURES[a] ** 2 if a == b else 0.0)
+            rest = CONSISTENCY * F.col(f"cov_{a}_{b}") + (FEATURES[a] ** 2 if a == b else 0.0)
             for c in names[:j]:
                 rest = rest - F.col(f"f_{a}_{c}") * F.col(f"f_{b}_{c}")
             moments = moments.withColumn(f"f_{a}_{b}", F.sqrt(rest) if a == b else rest / F.col(f"f_{b}_{b}"))

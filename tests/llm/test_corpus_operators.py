@@ -110,6 +110,15 @@ def test_quality_counts_and_junk(spark):
         assert tuple(got[i][c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) == want
 
 
+@pytest.mark.parametrize("junk", [300, 400])
+def test_quality_of_a_source_with_much_junk_of_one_kind(spark, junk):
+    rng = random.Random(19)
+    # Made-up spam: capitals and symbols.
+    texts = [prose(rng, 120).upper().replace("A", "$") for _ in range(junk)] + [prose(rng, 120) for _ in range(1000 - junk)]
+    got = {r["doc_id"]: r["kept"] for r in quality_verdicts(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(1000)] == [False] * junk + [True] * (1000 - junk)
+
+
 def test_shards_are_even_and_gapless(spark):
     rng = random.Random(3)
     texts = [prose(rng, rng.randint(1, 60)) for _ in range(2000)] + ["a text with very many copies " * 4] * 1000
