@@ -42,8 +42,8 @@ DEPTH = 2
 #: Phrases are ordered by how common they are in one of `SAMPLE` documents, counted in 2^`TABLE_BITS` cells. Any order finds all links; a good one is fast.
 SAMPLE, TABLE_BITS = 8, 20
 
-#: Signatures that agree in fewer positions than this are not compared in full; sets with 3/4 in common agree in 48.
-LEAST_AGREEMENT = 34
+#: Signatures that agree in fewer positions than this are not compared in full. Sets with 3/4 in common agree in 48, and in fewer than 31 in 1.4 of 10^6 cases.
+LEAST_AGREEMENT = 31
 
 _POSITIONS = ORDERS * OWN_POSITIONS
 _ODD = np.random.default_rng(11).integers(2**63, size=_POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -287,6 +287,13 @@ def test_near_duplicates_among_pages_of_one_template(spark):
     assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 for i in range(300)}
 
 
+def test_links_with_few_equal_positions_are_confirmed_in_full(spark):
+    docs = documents(spark, ["one text that two documents hold"] * 2)
+    signed = spark.createDataFrame([(0, [0] * 64), (1, [0] * 31 + [1] * 33)], "doc_id long, signature array<int>")
+    pairs = spark.createDataFrame([(1, 0)], "a long, b long")
+    assert [tuple(r) for r in nd._confirmed(pairs, signed, docs).collect()] == [(1, 0)]
+
+
 def test_repeated_passages_stay_once(spark):
     rng = random.Random(8)
     passage = [prose(rng, 30) for _ in range(3)]
