@@ -15,6 +15,7 @@ from policyflow.llm.secret_scan import KINDS as SECRET_KINDS
 from policyflow.llm.secret_scan import listed, secrets
 from policyflow.llm.sharding import shard_documents
 from policyflow.llm.source_mix import mixed_words
+from policyflow.llm.token_alignment import align, tokenizers_in
 from policyflow.llm.toxicity import learn_lexicon, toxicity
 from policyflow.llm.url_filter import rule_table, url_verdicts
 from policyflow.sources.tables import read_table
@@ -82,3 +83,8 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates of every document, and whether it is the one that stays."""
     return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document, with counts over the whole corpus."""
+    return align(read_table(spark, folder, "documents"), tokenizers_in())
