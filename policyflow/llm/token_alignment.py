@@ -32,10 +32,10 @@ from policyflow.llm.texts import small_side
 from policyflow.session import written
 
 #: Token ends that are merged in one piece.
-PIECE = 1 << 19
+PIECE = 1 << 17
 
 #: Token ends that are laid end to end before they are divided; a longer document is still taken whole.
-STREAM = 1 << 21
+STREAM = 1 << 20
 
 #: How byte-level vocabularies of this kind split a text before they merge bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -82,21 +82,21 @@ class Tokenizers:
     def _open(self) -> None:
         self.of_a = tiktoken.Encoding("a", pat_str=WORDS, mergeable_ranks=self.ranks, special_tokens={})
         self.of_b = sentencepiece.SentencePieceProcessor(model_proto=self.model)
-        of_a = {i: token for token, i in self.ranks.items()}
-        self.bytes_a = [of_a.get(i, b"") for i in range(max(of_a) + 1)]
-        self.bytes_b = [
-            bytes([int(piece[3:-1], 16)]) if self.of_b.is_byte(i) else piece.replace("▁", " ").encode()
-            for i, piece in enumerate(map(self.of_b.id_to_piece, range(self.of_b.vocab_size())))
-        ]
-        self.lengths: Lengths = tuple(np.array([len(t) for t in own], np.int64) for own in (self.bytes_a, self.bytes_b))
+        names = [self.of_b.id_to_piece(i) for i in range(self.of_b.vocab_size())]
+        self.bytes_b = [bytes([int(n[3:-1], 16)]) if self.of_b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
+        of_a = np.zeros(max(self.ranks.values()) + 1, np.int64)
+        of_a[list(self.ranks.values())] = [len(token) for token in self.ranks]
+        self.lengths: Lengths = of_a, np.array([len(t) for t in self.bytes_b], np.int64)
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of A and of B for a space and the text; none if there is no text or the tokens of one don't give it back."""
+        """Ids of A and of B for a space and the text; none if there is no text or the tokens of B don't give it back.
+
+        Those of A always do, as its vocabulary has every byte.
+        """
         if text:
-            a, b = self.of_a.encode_ordinary(" " + text), self.of_b.encode(text, num_threads=1)
-            whole = b" " + text.encode()
-            if b"".join([self.bytes_a[i] for i in a]) == whole == b"".join([self.bytes_b[i] for i in b]):
-                return np.array(a, np.int32), np.array(b, np.int32)
+            b = self.of_b.encode(text, num_threads=1)
+            if b"".join(map(self.bytes_b.__getitem__, b)) == b" " + text.encode():
+                return np.array(self.of_a.encode_ordinary(" " + text), np.int32), np.array(b, np.int32)
         return np.empty(0, np.int32), np.empty(0, np.int32)
 
 
@@ -174,9 +174,9 @@ class Merged:
 
 
 @cache
-def _numbers(n: int) -> np.ndarray:
-    """The numbers under 2^n as text."""
-    return np.array([str(i) for i in range(1 << n)], object)
+def _numbers(bits: int, end: str) -> np.ndarray:
+    """The numbers of so many bits as text, each with the character after it."""
+    return np.array([f"{i}{end}" for i in range(1 << bits)], object)
 
 
 def grouped(a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray) -> str:
@@ -187,11 +187,11 @@ def grouped(a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray)
     groups_a, groups_b = np.diff(cut_a, prepend=0), np.diff(cut_b, prepend=0)
     at_a = np.arange(len(a)) + np.repeat(cut_b - groups_b, groups_a)
     at_b = np.arange(len(b)) + np.repeat(cut_a, groups_b)
-    out = np.full(2 * (len(a) + len(b)), ",", object)
-    number = _numbers(int(max(a.max(), b.max())).bit_length())
-    out[2 * at_a], out[2 * at_b] = number[a], number[b]
-    out[2 * at_a[cut_a - 1] + 1], out[2 * at_b[cut_b - 1] + 1] = "|", ";"
-    return "".join(out[:-1])
+    out, bits = np.empty(len(a) + len(b), object), int(max(a.max(), b.max())).bit_length()
+    out[at_a], out[at_b] = _numbers(bits, ",")[a], _numbers(bits, ",")[b]
+    for at, own, last, end in ((at_a, a, cut_a - 1, "|"), (at_b, b, cut_b - 1, ";")):
+        out[at[last]] = _numbers(bits, end)[own[last]]
+    return "".join(out.tolist())[:-1]
 
 
 def _digest(text: str) -> str:

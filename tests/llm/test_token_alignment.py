@@ -70,3 +70,10 @@ def test_diagonals_divide_the_merged_list():
         merged = sorted([(x, 0) for x in a] + [(x, 1) for x in b])
         for step in range(len(merged) + 1):
             assert split_path(a, b, step) == sum(side == 0 for _, side in merged[:step])
+
+
+def test_ids_are_those_of_the_whole_text(tokenizers):
+    rng = random.Random(3)
+    for _ in range(2000):
+        text = "".join(rng.choices("a b\t\n\r\x00\x1c\x85\xa0\u3000the1²é中😀</s>.,  ", k=rng.randint(1, 60)))
+        assert tokenizers.encode(text)[1].tolist() == tokenizers.of_b.encode(text), text
