@@ -19,6 +19,7 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import cache
 from hashlib import sha256
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyflow.llm.texts import small_side
 from policyflow.session import written
 
 #: Token ends that are merged in one piece.
@@ -37,6 +37,9 @@ PIECE = 1 << 17
 #: Token ends that are laid end to end before they are divided; a longer document is still taken whole.
 STREAM = 1 << 20
 
+#: Most pairs of ids whose counts are sent whole to every task, at 17 bytes each; beyond, each piece is joined with its own.
+MOST_PAIRS = 4_000_000
+
 #: How byte-level vocabularies of this kind split a text before they merge bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -154,6 +157,14 @@ def _divided(docs: DataFrame, tokenizers: Tokenizers, size: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(divide, PIECES)
 
 
+class Table(NamedTuple):
+    """Pairs of ids in order, with their counts in the corpus."""
+
+    pair: np.ndarray
+    count: np.ndarray
+    best: np.ndarray
+
+
 class Merged:
     """One piece, merged: the other token at every step of either list, and the steps of `b` where both end."""
 
@@ -198,7 +209,14 @@ def _digest(text: str) -> str:
     return sha256(text.encode()).hexdigest() if text else ""
 
 
-def align(docs: DataFrame, tokenizers: Tokenizers, piece: int = PIECE) -> DataFrame:
+def _judged(seen: DataFrame, size: int) -> DataFrame:
+    """(pair, count, best): how often each pair overlaps in the corpus, and whether that is the most for its id of B."""
+    totals = seen.groupBy("pair").agg(F.sum("n").alias("count")).withColumn("b", F.col("pair") % size).checkpoint()
+    highest = totals.groupBy("b").agg(F.max("count").alias("highest"))
+    return totals.join(highest, "b").select("pair", "count", (F.col("count") == F.col("highest")).alias("best")).checkpoint()
+
+
+def align(docs: DataFrame, tokenizers: Tokenizers, piece: int = PIECE, most_pairs: int = MOST_PAIRS) -> DataFrame:
     """Per row of `docs`: doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum and groups_sha256.
 
     Each text is encoded with a space before it. n_groups counts the places where a token of both ends, n_links the pairs
@@ -217,38 +235,38 @@ def align(docs: DataFrame, tokenizers: Tokenizers, piece: int = PIECE) -> DataFr
                 pairs, n = np.unique(np.concatenate([merged.pairs_a, merged.pairs_b]), return_counts=True)
                 yield pd.DataFrame({"piece": row.piece, "pair": pairs, "n": n})
 
-    size = len(lengths[1])
-    seen = written(divided.mapInPandas(count, "piece long, pair long, n long"), "token-pairs")
-    totals = seen.groupBy("pair").agg(F.sum("n").alias("count")).withColumn("b", F.col("pair") % size).checkpoint()
-    highest = totals.groupBy("b").agg(F.max("count").alias("highest"))
-    judged = totals.join(highest, "b").select("pair", "count", (F.col("count") == F.col("highest")).alias("best")).checkpoint()
-    entry = F.struct("pair", "count", "best")
-    tables = seen.join(small_side(judged), "pair").groupBy("piece").agg(F.array_sort(F.collect_list(entry)).alias("known"))
-    known = tables.select("piece", *[F.col(f"known.{c}").alias(f"known_{c}") for c in ("pair", "count", "best")])
+    seen = divided.mapInPandas(count, "piece long, pair long, n long")
+    judged, table = _judged(seen, len(lengths[1])), None
+    if judged.count() <= most_pairs:
+        table = Table(*(c.to_numpy() for c in judged.toArrow().sort_by("pair").columns))
+    else:
+        entry = F.array_sort(F.collect_list(F.struct("pair", "count", "best"))).alias("known")
+        tables = seen.join(judged, "pair").groupBy("piece").agg(entry)
+        divided = divided.join(tables.select("piece", "known.pair", F.col("known.count").alias("n_pair"), "known.best"), "piece", "left")
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                yield _parts(row, Merged(row, lengths))
+                yield _parts(row, Merged(row, lengths), table or Table(row.pair, row.n_pair, row.best))
 
     parts = f"begun long, piece long, doc_id long, {COUNTS}, groups_sha256 string, a array<int>, b array<int>, cut_a array<int>, cut_b array<int>"
-    found = written(divided.join(known, "piece", "left").mapInPandas(score, parts), "token-parts")
+    found = written(divided.mapInPandas(score, parts), "token-parts")
     out = ["doc_id", *[c.split()[0] for c in COUNTS.split(", ")], "groups_sha256"]
     cut = found.where("a is not null").groupBy("begun").applyInPandas(_stitched, f"doc_id long, {COUNTS}, groups_sha256 string")
     return found.where("a is null").select(*out).unionByName(cut)
 
 
-def _parts(row, merged: Merged) -> pd.DataFrame:
+def _parts(row, merged: Merged, table: Table) -> pd.DataFrame:
     """One row for each document in a piece; those that go on in another piece keep their tokens and cuts to be stitched."""
 
     def sums(value: np.ndarray) -> np.ndarray:
-        """Totals by document of a value for each entry of the piece's table of pairs."""
+        """Totals by document of a value for each entry of the table."""
         of_a, of_b = (np.concatenate([[0], np.cumsum(value[at])]) for at in (at_a, at_b))
         return np.diff(of_a[merged.to_a]) + np.diff(of_b[np.searchsorted(merged.at_b, merged.to_b)])
 
     if len(merged.pairs_a) + len(merged.pairs_b):
-        at_a, at_b = np.searchsorted(row.known_pair, merged.pairs_a), np.searchsorted(row.known_pair, merged.pairs_b)
-        counts, best = row.known_count.astype(np.int64), row.known_best.astype(np.int64)
+        at_a, at_b = np.searchsorted(table.pair, merged.pairs_a), np.searchsorted(table.pair, merged.pairs_b)
+        counts, best = table.count, table.best.astype(np.int64)
         n_links, n_best, count_sum = sums(np.ones_like(counts)), sums(best), sums(counts)
     else:
         n_links = n_best = count_sum = np.zeros(len(row.docs), np.int64)

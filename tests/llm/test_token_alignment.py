@@ -44,15 +44,15 @@ def expected(texts, tokenizers):
     }
 
 
-@pytest.mark.parametrize("piece", [7, 64, 1 << 19])
-def test_equals_a_comparison_of_all_pairs(spark, tokenizers, piece):
+@pytest.mark.parametrize(("piece", "most_pairs"), [(7, 0), (64, 10**6), (1 << 19, 0)])
+def test_equals_a_comparison_of_all_pairs(spark, tokenizers, piece, most_pairs):
     rng = random.Random(1)
     words = ["straße", "déjà", " vu", "2024-05-13", "\n\n", "  ", "tokenization", "'s", "中文", "\t", "Ω", "the", "overlapping"]
     texts = [" ".join(rng.choices(words, k=rng.randint(1, 60))) for _ in range(40)]
     # The third of these holds a character that the second tokenizer can't give back.
     texts += [None, "", "a▁b", " ", "x", "</s><s> <|endoftext|> <0x41>", "x" * 500, "same text", "same text"]
     docs = spark.createDataFrame([(i, t, "p", i, "q") for i, t in enumerate(texts)], SCHEMA).repartition(3)
-    got = {r["doc_id"]: tuple(r)[1:] for r in align(docs, tokenizers, piece).collect()}
+    got = {r["doc_id"]: tuple(r)[1:] for r in align(docs, tokenizers, piece, most_pairs).collect()}
     assert got == expected(texts, tokenizers)
     assert got[42] == (0, 0, 0, 0, 0, 0, "")
 
