@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyflow.llm.decontamination import contamination
+from policyflow.llm.language_id import learn_languages, predict_languages
 from policyflow.llm.line_dedup import without_repeated_passages
 from policyflow.llm.near_duplicates import near_duplicates
 from policyflow.llm.pii import KINDS as PERSONAL_KINDS
@@ -88,3 +89,11 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two public tokenizers line up in every document, with counts over the whole corpus."""
     return align(read_table(spark, folder, "documents"), tokenizers_in())
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a fifth of them, by a checksum of the id, is held out from learning."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = predict_languages(docs, learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
