@@ -25,6 +25,7 @@ import numpy as np
 import pandas as pd
 import sentencepiece
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: Bytes of each token of A and of B, by id.
 Lengths = tuple[np.ndarray, np.ndarray]
 
-PIECES = "piece long, begun long, open boolean, lead long, docs array<long>, n_a array<int>, n_b array<int>, a array<int>, b array<int>"
+PIECES = "piece long, begun long, open boolean, lead long, docs array<long>, n_a array<int>, n_b array<int>, a binary, b binary"
 COUNTS = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long"
 
 
@@ -103,6 +104,15 @@ class Tokenizers:
         return np.empty(0, np.int32), np.empty(0, np.int32)
 
 
+def packed(ids: np.ndarray) -> bytes:
+    """Ids as compressed bytes, which the executors pass on without unfolding them."""
+    return zstandard.compress(ids.astype(np.int32).tobytes(), 1)
+
+
+def unpacked(ids: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(ids), np.int32)
+
+
 def split_path(a: Sequence[int], b: Sequence[int], step: int) -> int:
     """How many ends of `a` are among the first `step` of both sorted lists merged; of equal ends, that of `a` comes first."""
     low = max(0, step - len(b))
@@ -134,7 +144,7 @@ def pieces(docs: Sequence[int], a: list[np.ndarray], b: list[np.ndarray], length
         inside_a = np.diff(np.clip(to_a[own.start : own.stop + 1], i, i_end))
         inside_b = np.diff(np.clip(to_b[own.start : own.stop + 1], j, j_end))
         begun, is_open = first + from_piece[own.start], to_piece[own.stop - 1] > p
-        rows.append((first + p, begun, is_open, lead, docs[own], inside_a, inside_b, a[i : i_end + 1], b[j : j_end + 1]))
+        rows.append((first + p, begun, is_open, lead, docs[own], inside_a, inside_b, packed(a[i : i_end + 1]), packed(b[j : j_end + 1])))
     return pd.DataFrame(rows, columns=["piece", "begun", "open", "lead", "docs", "n_a", "n_b", "a", "b"])
 
 
@@ -169,19 +179,20 @@ class Merged:
     """One piece, merged: the other token at every step of either list, and the steps of `b` where both end."""
 
     def __init__(self, row, lengths: Lengths) -> None:
+        self.a, self.b = unpacked(row.a), unpacked(row.b)
         self.to_a, self.to_b = np.cumsum([0, *row.n_a]), np.cumsum([0, *row.n_b])
         n_a, n_b = self.to_a[-1], self.to_b[-1]
-        ends_a = np.concatenate([[0], np.cumsum(lengths[0][row.a])])
-        ends_b = row.lead + np.cumsum(lengths[1][row.b])
+        ends_a = np.concatenate([[0], np.cumsum(lengths[0][self.a])])
+        ends_b = row.lead + np.cumsum(lengths[1][self.b])
         over_a = np.searchsorted(ends_b[:n_b], ends_a[1 : n_a + 1])
         under_b = np.searchsorted(ends_a[1 : n_a + 1], ends_b[:n_b], "right")
         tie = ends_a[under_b] == ends_b[:n_b]
         self.cut_b = np.flatnonzero(tie) + 1
         self.cut_a = under_b[tie]
         size = len(lengths[1])
-        self.pairs_a = row.a[:n_a] * np.int64(size) + row.b[over_a]
+        self.pairs_a = self.a[:n_a] * np.int64(size) + self.b[over_a]
         self.at_b = np.flatnonzero(~tie)
-        self.pairs_b = row.a[under_b[self.at_b]] * np.int64(size) + row.b[self.at_b]
+        self.pairs_b = self.a[under_b[self.at_b]] * np.int64(size) + self.b[self.at_b]
 
 
 @cache
@@ -274,7 +285,7 @@ def _parts(row, merged: Merged, table: Table) -> pd.DataFrame:
     rows = []
     for k, doc in enumerate(row.docs):
         (a, a_end), (b, b_end), cut = merged.to_a[k : k + 2], merged.to_b[k : k + 2], slice(cuts[k], cuts[k + 1])
-        tokens = row.a[a:a_end], row.b[b:b_end], merged.cut_a[cut] - a, merged.cut_b[cut] - b
+        tokens = merged.a[a:a_end], merged.b[b:b_end], merged.cut_a[cut] - a, merged.cut_b[cut] - b
         counts = a_end - a, b_end - b, cut.stop - cut.start, n_links[k], n_best[k], count_sum[k]
         whole = (k or row.begun == row.piece) and (k + 1 < len(row.docs) or not row.open)
         begun = row.piece if k else row.begun
