@@ -32,15 +32,18 @@ LOOK_ALIKES |= {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)}
 DIGIT_WORDS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 
 _SPELLED = "|".join(DIGIT_WORDS)
+_BRACKETED = r"[\[({{<]\s*{}\s*[\])}}>]"
+_ALIKE = f"[{re.escape(''.join(LOOK_ALIKES))}]"
+#: No pattern begins with a run of spaces, which would take long to search; `normalise` drops those around brackets. Look-alikes
+#: mean one case of a letter only: a capital may look like a Latin letter whose small form doesn't.
 _TOKEN = re.compile(
-    r"(?P<at>\s*[\[({<]\s*at\s*[\])}>]\s*|(?<=[a-z0-9]) +at +(?=[a-z0-9.-]+ +dot +[a-z]))"
-    r"|(?P<dot>\s*[\[({<]\s*dot\s*[\])}>]\s*|(?<=[a-z0-9]) +dot +(?=[a-z]))"
-    rf"|(?P<digits>\b(?:plus[ -]+)?(?:{_SPELLED})(?:[ -]+(?:{_SPELLED}))+\b)"
-    rf"|(?P<alike>[{re.escape(''.join(LOOK_ALIKES))}])",
-    re.IGNORECASE,
+    rf"(?i:(?P<at>{_BRACKETED.format('at')}|(?<=[a-z0-9]) +at +(?=[a-z0-9.-]+ +dot +[a-z])))"
+    rf"|(?i:(?P<dot>{_BRACKETED.format('dot')}|(?<=[a-z0-9]) +dot +(?=[a-z])))"
+    rf"|(?i:(?P<digits>\b(?:plus[ -]+)?(?:{_SPELLED})(?:[ -]+(?:{_SPELLED}))+\b))"
+    rf"|(?P<alike>{_ALIKE})"
 )
 #: Texts without any of these hold no disguise.
-_HINT = re.compile(rf"\bdot\b|[\[({{<]\s*at\s*[\])}}>]|\b(?:{_SPELLED})[ -]+(?:{_SPELLED})\b|[{re.escape(''.join(LOOK_ALIKES))}]", re.IGNORECASE)
+_HINT = re.compile(rf"(?i:\bdot\b|{_BRACKETED.format('at')}|\b(?:{_SPELLED})[ -]+(?:{_SPELLED})\b)|{_ALIKE}")
 
 
 def _luhn(digits: str) -> bool:
@@ -48,6 +51,12 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
 
 
+def _is_byte(digits: str) -> bool:
+    """Whether a number of any length is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) < 3 or (len(digits) == 3 and digits <= "255")
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Each `@` with a mailbox before it and a domain after; going from `@` to `@` keeps long texts linear."""
     done, at = 0, text.find("@")
@@ -65,7 +74,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def find_plain(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of undisguised data, by kind as `KINDS` lists them, then by start; ends are exclusive."""
     found = [("email", a, b) for a, b in _emails(text)]
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(_is_byte(p) for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = re.sub("[ -]", "", m[0])
         if 16 <= len(digits) <= 19 and _luhn(digits):
@@ -80,17 +89,23 @@ def normalise(text: str) -> tuple[str, list[tuple[int, int]]]:
     spans: list[tuple[int, int]] = []
     done = 0
     for m in _TOKEN.finditer(text):
-        out.append(text[done : m.start()])
+        out += text[done : m.start()]
         spans += [(i, i + 1) for i in range(done, m.start())]
+        start, done = m.span()
         if m["digits"]:
             for w in re.finditer(r"\w+", m[0]):
                 out.append("+" if w[0].lower() == "plus" else DIGIT_WORDS[w[0].lower()])
-                spans.append((m.start() + w.start(), m.start() + w.end()))
-        else:
-            out.append("@" if m["at"] else "." if m["dot"] else LOOK_ALIKES[m[0]])
-            spans.append(m.span())
-        done = m.end()
-    out.append(text[done:])
+                spans.append((start + w.start(), start + w.end()))
+            continue
+        if not m["alike"]:
+            while out and out[-1].isspace():
+                out.pop()
+                start = spans.pop()[0]
+            while done < len(text) and text[done].isspace():
+                done += 1
+        out.append("@" if m["at"] else "." if m["dot"] else LOOK_ALIKES[m[0]])
+        spans.append((start, done))
+    out += text[done:]
     spans += [(i, i + 1) for i in range(done, len(text))]
     return "".join(out), spans
 
