@@ -33,6 +33,9 @@ STEPS = 4
 #: Fewest documents that are described by an estimate of their own.
 LEAST_DOCUMENTS = 200
 
+#: An estimate that rests on n documents counts for this part of n less, and for nothing with no more documents than this.
+UNCERTAINTY = 8.0
+
 #: Squared distance beyond which a document is rejected: chi-square, 4 degrees of freedom, one clean document in 10^9.
 CUTOFF = 48.0
 
@@ -116,19 +119,27 @@ def _with_features(stats: DataFrame) -> DataFrame:
 
 
 def _with_peers(rows: DataFrame) -> DataFrame:
-    """Adds `peers`, whose estimate a row is held against: its language and source, or a wider group if that is small."""
+    """Adds `peers`, whose estimate a row is held against, and `groups`, all that it could be a peer in.
+
+    Peers are the documents of the same language and source, of the language if those are few, or all if even these are.
+    """
     cells = rows.where("not base_failed").groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    small = F.when(F.col("n") < LEAST_DOCUMENTS, F.col("n"))
-    level = cells.withColumn("lang_n", F.sum(small).over(Window.partitionBy("lang"))).select(
+    groups = F.array(F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.lit("all"))
+    level = cells.withColumn("lang_n", F.sum("n").over(Window.partitionBy("lang"))).select(
         F.col("lang").alias("peer_lang"),
         F.col("source").alias("peer_source"),
-        F.when(F.col("n") >= LEAST_DOCUMENTS, F.to_json(F.array("lang", "source")))
-        .when(F.col("lang_n") >= LEAST_DOCUMENTS, F.to_json(F.array("lang")))
-        .otherwise("all")
-        .alias("peers"),
+        F.when(F.col("n") >= LEAST_DOCUMENTS, 0).when(F.col("lang_n") >= LEAST_DOCUMENTS, 1).otherwise(2).alias("level"),
+        groups.alias("groups"),
     )
     same = F.col("lang").eqNullSafe(F.col("peer_lang")) & F.col("source").eqNullSafe(F.col("peer_source"))
-    return rows.join(level, same, "left").select(*rows.columns, F.coalesce("peers", F.lit("all")).alias("peers"))
+    return rows.join(level, same, "left").select(*rows.columns, F.coalesce(F.get("groups", "level"), F.lit("all")).alias("peers"), "groups")
+
+
+def _populations(rows: DataFrame) -> DataFrame:
+    """The features of every document that didn't fail, once for each group that somebody is held against."""
+    needed = rows.where("not base_failed").select("peers").distinct().checkpoint()
+    narrow = rows.where("not base_failed").select(F.explode("groups").alias("peers"), *FEATURES)
+    return narrow.join(small_side(needed), "peers", "left_semi").checkpoint()
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
@@ -187,18 +198,19 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     """Per row of `docs`: doc_id, the counts of `text_statistics`, base_failed, kept and distance.
 
     base_failed: fewer than 10 words, or over a fifth of them in repeated phrases. Other documents are kept
-    unless their squared distance from their peers exceeds `CUTOFF`. Groups under `LEAST_DOCUMENTS` are judged
-    with the other small groups of their language, or with all small groups; if even those are fewer, distance
-    is null and nothing more is rejected. Null languages and sources are groups like others. Repeated rows are
-    judged alike, each for itself. An empty table gives an empty result.
+    unless their squared distance from their peers exceeds `CUTOFF`. Documents of a language and source that has fewer
+    than `LEAST_DOCUMENTS` are held against all of their language, and if these are as few, against all documents. In a
+    table of about 20 documents or fewer nothing more is rejected, as they don't show what is ordinary. Null languages and
+    sources are groups like others. Repeated rows are judged alike, each for itself. An empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
     stats = _with_features(text_statistics(docs)).checkpoint()
     rows = _with_peers(stats).checkpoint()
-    narrow = rows.where("not base_failed").select("peers", *FEATURES)
-    estimates = robust_estimates(narrow)
+    estimates = robust_estimates(_populations(rows))
     judged = _with_distance(rows, estimates.drop("scale")).join(small_side(estimates.select("peers", "scale")), "peers", "left")
-    distance = F.when(F.col("n") >= SUPPORT * LEAST_DOCUMENTS * 0.9, F.col("distance") / F.col("scale"))
+    # An estimate from few documents is less certain, so distances from it count for less.
+    certain = F.greatest(1 - UNCERTAINTY / F.col("n"), F.lit(0.0))
+    distance = F.col("distance") / F.col("scale") * certain
     return judged.withColumn("distance", distance).select(
         "doc_id",
         "n_words",

@@ -110,6 +110,17 @@ def test_quality_counts_and_junk(spark):
         assert tuple(got[i][c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) == want
 
 
+@pytest.mark.parametrize("clean", [50, 150])
+def test_quality_of_small_tables(spark, clean):
+    rng = random.Random(20)
+    texts = [prose(rng, rng.randint(30, 200)) + ".\n" + prose(rng, 5) for _ in range(clean)]
+    junk = [" | ".join(prose(rng, 60).split()), prose(rng, 80).upper()]
+    # One language has a few documents only, so its own are held against all.
+    docs = documents(spark, texts + junk, langs=("en", "en", "en", "de"), sources=("s1", "s2"))
+    got = {r["doc_id"]: r["kept"] for r in quality_verdicts(docs).collect()}
+    assert [got[i] for i in range(clean + 2)] == [True] * clean + [False] * 2
+
+
 @pytest.mark.parametrize("junk", [300, 400])
 def test_quality_of_a_source_with_much_junk_of_one_kind(spark, junk):
     rng = random.Random(19)
