@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # A date written month/day/year with one or two digit month and day.
 US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 US_DATE_FORMAT = "M/d/yyyy"
+# A date written year-month-day.
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A plain decimal or scientific number, optionally signed.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # An optionally signed whole number.
@@ -48,6 +50,12 @@ def parse_us_date(c: str | Column) -> Column:
     return F.when(c.rlike(US_DATE_PATTERN), F.try_to_date(c, US_DATE_FORMAT))
 
 
+def parse_iso_date(c: str | Column) -> Column:
+    """yyyy-MM-dd text to a date; anything else, including impossible dates, to null."""
+    c = _col(c)
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+
+
 def parse_amount(c: str | Column) -> Column:
     """Plain decimal or scientific text to a double; '$12.50' or '1,200.5' to null."""
     c = _col(c)
