@@ -6,7 +6,9 @@ one pass, and the result does not depend on their order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyflow.functions.parsing import INTEGER_PATTERN, parse_amount, parse_integer, parse_iso_date
@@ -41,3 +43,9 @@ def typed_variant(value: Column, data_type: Column) -> Column:
     for name, read in READERS.items():
         out = F.when(data_type == name, read(value).cast("variant")).otherwise(out)
     return out
+
+
+def with_inferred_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`rows` with each of the text columns read as the type that fits all its values; one small row reaches the driver."""
+    types = rows.agg(*[inferred_type(F.col(f"`{c}`")).alias(c) for c in columns]).first()
+    return rows.withColumns({c: READERS[types[c]](F.col(f"`{c}`")) for c in columns if types[c] != "string"})

@@ -16,6 +16,7 @@ from policyflow.operators.cleaning import clean_feed as _clean
 from policyflow.plans import (
     actuarial,
     analytics,
+    extract_loads,
     final_load,
     history,
     incremental,
@@ -436,6 +437,16 @@ def csv_feed_load(spark: SparkSession, root: str) -> DataFrame:
     return loads.csv_feed_load(spark, read_extracts(spark, root), scratch_path(spark, "csv"))
 
 
+def unknown_columns_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the branch extracts with the columns that the layout does not know; one row per value of these."""
+    return extract_loads.unknown_columns_load(spark, read_extracts(spark, root), scratch_path(spark, "unknown-columns"))
+
+
+def inferred_types_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the branch extracts with types inferred per file; one row per file and column with its type."""
+    return extract_loads.inferred_types_load(spark, read_extracts(spark, root), scratch_path(spark, "inferred-types"))
+
+
 # --- history and entity resolution -------------------------------------------------------
 
 

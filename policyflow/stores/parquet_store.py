@@ -98,13 +98,18 @@ class ParquetStore:
         missing = [t for t in tables if t not in state]
         if missing:
             raise KeyError(f"tables {missing} do not exist in {self.root}")
-        return {t: self._rows(state[t]) for t in tables}
+        return {t: self.rows_of(state[t]) for t in tables}
 
-    def _rows(self, st: TableState) -> DataFrame:
+    def rows_of(self, st: TableState) -> DataFrame:
+        """The contents of a table in a state, published or not."""
         if not st.segments:
             return self.spark.createDataFrame([], st.schema)
         return self.spark.read.schema(st.schema).parquet(*st.segments)
 
+    def new_segment(self, table: str) -> str:
+        """Path of a new segment of `table`, where no reader looks until it is published."""
+        return f"{self.root}/tables/{table}/seg-{uuid.uuid4().hex}"
+
     def stage(self, df: DataFrame, table: str) -> Staged:
         """Write `df` into a new, unpublished segment of `table` and count its rows.
 
@@ -115,7 +120,7 @@ class ParquetStore:
         if current is not None and not _same_columns(current.schema, df.schema):
             raise SchemaMismatchError(f"rows for {table} have schema {df.schema.simpleString()}, "
                                       f"table has {current.schema.simpleString()}")
-        path = f"{self.root}/tables/{table}/seg-{uuid.uuid4().hex}"
+        path = self.new_segment(table)
         df.write.mode("errorifexists").parquet(path)
         rows = self.spark.read.schema(df.schema).parquet(path).count()
         return Staged(table, path, int(rows), df.schema)
