@@ -11,7 +11,7 @@ import pytest
 
 from policyflow.llm import near_duplicates as nd
 from policyflow.llm.decontamination import clean_documents, contamination
-from policyflow.llm.line_dedup import without_repeated_passages
+from policyflow.llm.line_dedup import aligned_blocks, patience_matches, without_repeated_passages
 from policyflow.llm.pii import find_personal_data, mask, normalise, personal_data
 from policyflow.llm.quality_outliers import ordinary_documents, quality_verdicts
 from policyflow.llm.secret_scan import KINDS, secrets
@@ -341,3 +341,22 @@ def test_repeated_passages_equal_a_search_for_every_run(spark):
         want.append("\n".join(line for i, line in enumerate(own) if i not in gone))
     got = [r["text"] for r in without_repeated_passages(documents(spark, ["\n".join(t) for t in split])).orderBy("doc_id").collect()]
     assert got == want
+
+
+def test_patience_matches_lines_in_order():
+    rng = random.Random(10)
+    assert patience_matches("abcxde", "abcde") == [(0, 0), (1, 1), (2, 2), (4, 3), (5, 4)]
+    assert patience_matches("xabcy", "zabcabw")[-1] == (3, 3)
+    for _ in range(500):
+        mine, theirs = ("".join(rng.choices("abcdefgh", k=rng.randint(0, 12))) for _ in range(2))
+        found = patience_matches(mine, theirs)
+        assert all(mine[i] == theirs[j] for i, j in found)
+        assert all(i < k and j < m for (i, j), (k, m) in zip(found, found[1:]))
+    lines = [(0, 5, 30), (1, 6, 30), (3, 7, 30)]
+    assert aligned_blocks(lines, [(4, 5), (5, 6), (6, 7)], 40) == [0, 1]
+
+
+def test_deleting_lines_of_tables_with_any_column_names(spark):
+    text = "\n".join(prose(random.Random(i), 30) for i in range(3))
+    docs = spark.createDataFrame([(i, text, 1, 2, 3) for i in range(2)], "doc_id long, text string, lines int, key int, `found.row` int")
+    assert [tuple(r) for r in without_repeated_passages(docs).orderBy("doc_id").collect()] == [(0, 1, 2, 3, text, 3, 0), (1, 1, 2, 3, "", 3, 3)]
