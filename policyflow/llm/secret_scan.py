@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyflow.llm.texts import bind, words
@@ -35,6 +35,9 @@ LEAST_RATIO = 12.0
 #: Documents whose words are the samples of ordinary identifiers.
 SAMPLE_DOCUMENTS = 2_000
 
+#: Samples that are made of each form.
+MADE_SAMPLES = 500
+
 #: Weight of a character's overall frequency against what was seen after the character before it, in pairs.
 PRIOR = 5.0
 
@@ -91,28 +94,45 @@ def known_secrets(text: Column) -> Column:
     )
 
 
+def made_samples(spark: SparkSession, count: int = MADE_SAMPLES) -> DataFrame:
+    """(token, random) of forms that texts may hold none of: `count` of each, made from a checksum of their number.
+
+    Random are base-64 strings, with and without signs. Ordinary are dates and times as file names have them, UUIDs, which
+    identify but don't protect, and rows of one sign.
+    """
+    made = spark.range(count).select("id", F.sha2(F.col("id").cast("string"), 256).alias("hex"))
+    key = F.base64(F.unhex("hex"))
+    time = F.timestamp_seconds(F.pmod(F.xxhash64("id"), F.lit(2**31)))
+    uuid = F.regexp_replace(F.substring("hex", 1, 32), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    sign = F.substring(F.lit("=-_/+"), (F.col("id") % 5 + 1).cast("int"), F.lit(1))
+    formats = ("yyyy-MM-dd", "yyyy/MM/dd/", "yyyyMMdd_HHmmss", "yyyyMMddHHmmss")
+    ordinary = F.array(*[F.date_format(time, f) for f in formats], uuid, F.upper(uuid), F.repeat(sign, F.lit(30)))
+    tokens = {True: F.array(key, F.translate(key, "+/=", "")), False: ordinary}
+    parts = [made.select(F.explode(own).alias("token"), F.lit(label).alias("random")) for label, own in tokens.items()]
+    return parts[0].unionByName(parts[1])
+
+
 def labelled_samples(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """(token, random) to train on: values of known secrets in all documents, and the longer words of a sample of them.
+    """(token, random) to train on: values of known secrets in all documents, the longer words of a sample of them, and `made_samples`.
 
-    The sample holds about `sample_documents` documents, picked by a hash of their id.
+    The sample holds about `sample_documents` documents, picked by a hash of their id. Words with a digit or a known secret are
+    not in it, as they may be unknown secrets; how digits stand in ordinary strings is learned from the made samples.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     secret = docs.select(F.explode(known_secrets(text)).alias("s")).select(F.col("s.value").alias("token"), F.lit(True).alias("random"))
     share = min(1.0, sample_documents / max(1, docs.count()))
     picked = docs.where(F.xxhash64(F.lit(23), "doc_id").bitwiseAND(F.lit(2**31 - 1)) < int(share * 2**31))
-    plain = picked.select(F.explode(words(F.col("text"))).alias("token")).where(F.col("token").rlike("^[A-Za-z_-]{8,}$"))
-    return secret.unionByName(plain.select("token", F.lit(False).alias("random"))).distinct()
+    long_words = F.filter(words(F.col("text")), lambda w: w.rlike("^[A-Za-z/_-]{8,}$"))
+    plain = picked.select(F.explode(long_words).alias("token")).distinct().where(F.size(known_secrets(F.col("token"))) == 0)
+    return secret.unionByName(plain.select("token", F.lit(False).alias("random"))).unionByName(made_samples(docs.sparkSession)).distinct()
 
 
 def character_ratios(samples: DataFrame) -> list[float] | None:
-    """Log ratio of the two models for each pair of characters, in the order of `_pair`; None if a label has no sample.
+    """Log ratio of the two models for each pair of characters, in the order of `_pairs`; None if a label has no sample.
 
     After a character that was seldom seen, the next one's overall frequency decides. The result has a fixed size.
     """
-    pairs = F.transform(
-        F.sequence(F.lit(1), F.char_length("token") - 1), lambda i: _pair(F.substring("token", i, F.lit(1)), F.substring("token", i + 1, F.lit(1)))
-    )
-    seen = samples.where(F.char_length("token") >= 2).select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count().collect()
+    seen = samples.where(F.char_length("token") >= 2).select("random", F.explode(_pairs(F.col("token"))).alias("pair")).groupBy("random", "pair").count().collect()
     size = len(ALPHABET) + 1
     if {r["random"] for r in seen} != {True, False}:
         return None
@@ -127,19 +147,21 @@ def character_ratios(samples: DataFrame) -> list[float] | None:
     return [math.log(a / b) for a, b in zip(chance[True], chance[False], strict=True)]
 
 
-def _pair(first: Column, second: Column) -> Column:
-    return F.instr(F.lit(ALPHABET), first) * (len(ALPHABET) + 1) + F.instr(F.lit(ALPHABET), second)
+def _pairs(token: Column) -> Column:
+    """A number for each character and the one after it.
+
+    The token is split once, as finding a character of a long string takes as long as the string.
+    """
+    place = lambda c: F.instr(F.lit(ALPHABET), c)
+    places = F.transform(F.split(token, ""), place)
+    after = lambda ps: F.transform(F.slice(ps, 1, F.size(ps) - 1), lambda p, i: p * (len(ALPHABET) + 1) + F.get(ps, i + 1))
+    return bind(places, after)
 
 
 def randomness(token: Column, ratios: list[float]) -> Column:
     """Log of how many times likelier the token is as a random string than as an ordinary identifier."""
     table = F.lit(ratios)
-    places = F.sequence(F.lit(1), F.char_length(token) - 1)
-    return F.aggregate(
-        places,
-        F.lit(0.0),
-        lambda total, i: total + F.get(table, _pair(F.substring(token, i, F.lit(1)), F.substring(token, i + 1, F.lit(1)))),
-    )
+    return F.aggregate(_pairs(token), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
 
 
 def secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame:
