@@ -10,7 +10,7 @@ import re
 from policyflow import layout
 from policyflow.plans import extract_loads
 from policyflow.plans.loads import csv_rows
-from policyflow.sources import read_extracts
+from policyflow.sources import read_csv_feed, read_extracts
 from policyflow.stores.parquet_store import ParquetStore
 from tests.conftest import data_dir
 
@@ -87,3 +87,16 @@ def test_a_new_unknown_column_needs_no_change(spark, scratch):
     second = spark.createDataFrame([(2, "b", 'branch,id,"odd ""name"""\n"B,2",3,02134\n,none,y\n')], SCHEMA)
     got = [tuple(r) for r in extract_loads.unknown_columns_load(spark, first.union(second), scratch).collect()]
     assert sorted(got) == [(1, 1, None, "Id", " x "), (1, 1, None, "branch", "B1"), (2, 1, None, "branch", "B,2"), (2, 1, None, 'odd "name"', "02134")]
+
+
+def test_csv_files_with_line_breaks_and_types(spark, scratch):
+    # Made-up files: a line break in a quoted field, and a postal code with a leading zero.
+    files = {"a.csv": 'id,code,note\n1,02134,"first\nsecond"\n2,7,"say ""x"""\n', "b.csv": "code,id\n9,3\n"}
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    rows = read_csv_feed(spark, scratch).orderBy("feed_seq").select("feed_seq", "line_no", "id", "code", "note").collect()
+    assert [tuple(r) for r in rows] == [(0, 2, "1", "02134", "first\nsecond"), (1, 3, "2", "7", 'say "x"'), (2, 2, "3", "9", None)]
+    typed = read_csv_feed(spark, scratch, infer=True)
+    assert sorted(tuple(r) for r in typed.select("id", "code").collect()) == [(1, 2134), (2, 7), (3, 9)]
+    assert dict(typed.dtypes)["note"] == "string"
