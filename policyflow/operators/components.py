@@ -7,10 +7,10 @@ links in a number of rounds that grows with the logarithm of n. The loop ends
 when a round changes nothing, however long that takes.
 
 A node linked to a third of all others is no hot task: its smallest neighbour
-comes from a partially aggregated minimum, and the join that sends it back is
-one that adaptive execution splits. The links are checkpointed to the shared
-folder after every round, which also lets a round restart when an executor is
-lost.
+comes from a partially aggregated minimum, which is written before the join that
+sends it back: small enough, it is broadcast, and otherwise adaptive execution can
+split the join. The links are checkpointed to the shared folder after every
+round, which also lets a round restart when an executor is lost.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyflow.session import checkpoint_root
+from policyflow.session import checkpoint_root, written
 
 
 def connected_components(memberships: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
@@ -28,7 +28,7 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
     """
     pairs = memberships.select(F.col(node).alias("node"), F.col(group).alias("group")).distinct()
     first = pairs.where(F.col("group").isNotNull()).groupBy("group").agg(F.min("node").alias("first"))
-    links = pairs.join(first, "group").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    links = pairs.join(written(first, "first-of-group"), "group").select(F.col("node").alias("a"), F.col("first").alias("b"))
     found = linked_components(links, "a", "b")
     nodes = pairs.select("node").distinct()
     return nodes.join(found, "node", "left").select(
@@ -59,7 +59,8 @@ def linked_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("component", "node"))
-    smallest = both.groupBy("node").agg(F.min("component").alias("least")).select("node", F.least("node", "least").alias("least"))
+    least = both.groupBy("node").agg(F.min("component").alias("least"))
+    smallest = written(least.select("node", F.least("node", "least").alias("least")), "smallest")
     return (
         both.join(smallest, "node")
         .where(F.col("component") > F.col("node"))
@@ -69,7 +70,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    smallest = edges.groupBy("node").agg(F.min("component").alias("least"))
+    edges = edges.checkpoint()
+    smallest = written(edges.groupBy("node").agg(F.min("component").alias("least")), "smallest")
     moved = (
         edges.join(smallest, "node")
         .where(F.col("component") != F.col("least"))
