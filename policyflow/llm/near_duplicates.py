@@ -4,13 +4,14 @@ A document is the set of its phrases of `SHINGLE` words. The share of positions
 estimates how much of their sets two documents have in common. The forest holds every signature in several sorted
 orders, each beginning with other positions, so that near-duplicates stand close together in some of them.
 
-In each order, documents that agree in the first `DEPTH` positions form a region. A document is compared with the
-region's centre, the member that is found in the largest regions over all orders: for copies of one text this is the text
-with the fewest changes.
+A document is compared with its neighbours in every order, the documents that share the longest beginning with its
+signature. How long that is adapts to the place: in a dense region neighbours agree in many positions, elsewhere in
+`DEPTH`, the least that counts.
 
-The members of regions that the centres leave in several groups are then joined on their rarest phrases. Two sets can
-only have `SIMILARITY` hundredths in common if they share one of these, early enough in both for the rest to suffice, so
-no link between two groups is passed over. Phrases of a template that all members hold come last and pair nothing.
+Documents that agree in the first `DEPTH` positions of an order form a region. The members of regions that the neighbours
+leave in several groups are then joined on their rarest phrases. Two sets can only have `SIMILARITY` hundredths in common
+if they share one of these, early enough in both for the rest to suffice, so no link between two groups is passed over.
+Phrases of a template that all members hold come last and pair nothing.
 
 Both steps only propose. Every link is confirmed on the full sets.
 """
@@ -21,7 +22,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from policyflow.llm.texts import small_side
@@ -36,6 +38,9 @@ SIMILARITY = 75
 #: Sorted orders, and positions of the signature that open each of them and no other.
 ORDERS, OWN_POSITIONS = 16, 4
 
+#: Positions by which an order sorts: its own, then those that follow.
+SORTED_POSITIONS = 12
+
 #: Positions in which the members of a region agree. Sets with 3/4 in common share a region in one of 16 orders in all but 2 of 10^6 cases.
 DEPTH = 2
 
@@ -127,24 +132,54 @@ def _orders(signed: DataFrame) -> DataFrame:
     return signed.select("doc_id", F.explode(F.array(*rows)).alias("region"))
 
 
+_FOUND = ["a", "b", "tree", "key"]
+
+
+def _found(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array(a), pa.array(b), pa.nulls(len(a), pa.int32()), pa.nulls(len(a), pa.list_(pa.int32()))]
+    return pa.RecordBatch.from_arrays(columns, _FOUND)
+
+
 def _dense(orders: DataFrame) -> DataFrame:
     """The rows whose region has other members, with `members`, their number."""
     sizes = orders.groupBy("region").agg(F.count(F.lit(1)).alias("members")).where("members > 1").checkpoint()
     return orders.join(small_side(sizes), "region")
 
 
-def _centre_pairs(dense: DataFrame) -> DataFrame:
-    """(a, b): each document with the centre of each of its regions."""
-    weight = dense.groupBy("doc_id").agg(F.sum("members").alias("weight"))
-    weighed = dense.select("region", "doc_id").join(weight, "doc_id")
-    top = weighed.groupBy("region").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("minus"))).alias("top"))
-    centre = top.select("region", (-F.col("top.minus")).alias("b")).checkpoint()
-    pairs = dense.select("region", "doc_id").join(small_side(centre), "region")
-    return pairs.where(F.col("doc_id") != F.col("b")).select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
+def _neighbours(signed: DataFrame) -> DataFrame:
+    """(a, b): documents side by side in one of the sorted orders that agree in its first `DEPTH` positions."""
+    ring = F.concat("signature", F.slice("signature", 1, SORTED_POSITIONS))
+    places = [F.struct(F.lit(t).alias("tree"), F.slice(ring, t * OWN_POSITIONS + 1, SORTED_POSITIONS).alias("key")) for t in range(ORDERS)]
+    rows = signed.select(F.explode(F.array(*places)).alias("place"), "doc_id").select("place.tree", "place.key", "doc_id")
+    order = ["tree", "key", "doc_id"]
+
+    def side_by_side(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            both = pa.Table.from_batches([last, batch] if last else [batch]).combine_chunks()
+            tree, doc = both["tree"].to_numpy(), both["doc_id"].to_numpy()
+            key = pa.compute.list_flatten(both["key"]).to_numpy().reshape(-1, SORTED_POSITIONS)[:, :DEPTH]
+            near = (tree[1:] == tree[:-1]) & (key[1:] == key[:-1]).all(axis=1)
+            yield _found(doc[1:][near], doc[:-1][near])
+            first, last = first or batch.slice(0, 1), batch.slice(batch.num_rows - 1)
+        for end in (first, last):
+            if end:
+                yield pa.RecordBatch.from_arrays([end["doc_id"], pa.nulls(1, pa.int64()), end["tree"], end["key"]], _FOUND)
+
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    found = ordered.mapInArrow(side_by_side, "a long, b long, tree int, key array<int>").checkpoint()
+    # The ends of the partitions, two of each, meet their neighbours here.
+    after = Window.partitionBy("tree").orderBy("key", "a")
+    ends = found.where("b is null").withColumn("b", F.lead("a").over(after)).withColumn("next", F.lead("key").over(after))
+    ends = ends.where(F.slice("key", 1, DEPTH) == F.slice("next", 1, DEPTH))
+    pairs = found.where("b is not null").select("a", "b").unionByName(ends.select("a", "b")).where("a != b")
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def _open_documents(dense: DataFrame, groups: DataFrame) -> DataFrame:
-    """(doc_id, component): members of regions that hold several groups so far. The centre settles a region of two."""
+    """(doc_id, component): members of regions that hold several groups so far. Neighbours settle a region of two."""
     labelled = dense.where("members > 2").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     several = labelled.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("region").checkpoint()
     return labelled.join(small_side(several), "region", "left_semi").select("doc_id", "component").distinct()
@@ -172,7 +207,8 @@ def _rare_phrase_pairs(opened: DataFrame, docs: DataFrame) -> DataFrame:
     """(a, b): documents of different groups that may have `SIMILARITY` hundredths of their union in common, and all that have.
 
     Sets of x and y phrases need `SIMILARITY` / (100 + `SIMILARITY`) of x + y in common. In an order of all phrases, the
-    first that they share must have so many behind it in both, itself included.
+    first that they share must have so many behind it in both, itself included. That leaves the smaller set fewer phrases
+    to begin with than the larger one: only those `lead`, and a phrase without a leading row pairs nothing.
     """
     texts = docs.select("doc_id", "text").join(small_side(opened), "doc_id")
     table = _commonness(texts)
@@ -185,24 +221,33 @@ def _rare_phrase_pairs(opened: DataFrame, docs: DataFrame) -> DataFrame:
                 own = own[np.argsort(table[own >> np.uint64(64 - TABLE_BITS)], kind="stable")]
                 left = np.arange(len(own), 0, -1)
                 first = 100 * left >= SIMILARITY * len(own)
-                yield pd.DataFrame({"doc_id": doc, "component": component, "size": len(own), "left": left[first], "phrase": own[first].view(np.int64)})
+                lead = (100 + SIMILARITY) * left >= 2 * SIMILARITY * len(own)
+                row = {"doc_id": doc, "component": component, "size": len(own)}
+                yield pd.DataFrame(row | {"left": left[first], "lead": lead[first], "phrase": own[first].view(np.int64)})
 
     # The phrases are worked out twice, which is cheaper than to write those that only one group holds.
-    phrases = texts.mapInPandas(rarest, "doc_id long, component long, size int, left int, phrase long")
-    ends = phrases.groupBy("phrase").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    shared = ends.where("x != y").select("phrase").checkpoint()
+    phrases = texts.mapInPandas(rarest, "doc_id long, component long, size int, left int, lead boolean, phrase long")
+    ends = phrases.groupBy("phrase").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.max("lead").alias("led"))
+    shared = ends.where("x != y and led").select("phrase").checkpoint()
     rows = phrases.join(small_side(shared), "phrase").checkpoint()
 
     # Of two groups, one at least is not the phrase's largest: a group of any size is joined with the others, not with itself.
     sizes = rows.groupBy("phrase", "component").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("phrase").agg(F.max(F.struct("n", "component"))["component"].alias("largest")).checkpoint()
     marked = rows.join(small_side(largest), "phrase").withColumn("main", F.col("component") == F.col("largest")).drop("largest").checkpoint()
-    others = marked.where("not main").drop("main").checkpoint()
-    one, two = small_side(others).alias("one"), marked.alias("two")
-    common = (100 + SIMILARITY) * F.least("one.left", "two.left") >= SIMILARITY * (F.col("one.size") + F.col("two.size"))
-    once = F.col("two.main") | (F.col("one.doc_id") > F.col("two.doc_id"))
-    met = one.join(two, (F.col("one.phrase") == F.col("two.phrase")) & (F.col("one.component") != F.col("two.component")) & once & common)
-    return met.select(F.greatest("one.doc_id", "two.doc_id").alias("a"), F.least("one.doc_id", "two.doc_id").alias("b")).distinct()
+    lead, others = marked.where("lead").checkpoint(), marked.where("not main").checkpoint()
+    pairs = _met(lead.where("not main"), marked).unionByName(_met(lead.where("main"), others))
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _met(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    """(a, b): rows of different groups that share a phrase and may share enough; `a` has the smaller set or, if equal, the smaller id."""
+    one, two = small_side(smaller).alias("one"), larger.alias("two")
+    sizes = F.struct("one.size", "one.doc_id") < F.struct("two.size", "two.doc_id")
+    enough = (100 + SIMILARITY) * F.least("one.left", "two.left") >= SIMILARITY * (F.col("one.size") + F.col("two.size"))
+    other = F.col("one.component") != F.col("two.component")
+    met = one.join(two, (F.col("one.phrase") == F.col("two.phrase")) & other & sizes & enough)
+    return met.select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b"))
 
 
 def _confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
@@ -248,7 +293,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     distinct = members.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature").checkpoint()
 
     dense = _dense(_orders(distinct)).checkpoint()
-    links = _confirmed(_centre_pairs(dense), distinct, docs).checkpoint()
+    links = _confirmed(_neighbours(distinct), distinct, docs).checkpoint()
     groups = linked_components(links).withColumnRenamed("node", "doc_id")
     more = _confirmed(_rare_phrase_pairs(_open_documents(dense, groups).checkpoint(), docs), distinct, docs)
     same = copies.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))

@@ -6,12 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
 
 #: The characters that part words: space and the ASCII controls from tab to carriage return.
 SPACES = " \t\n\x0b\x0c\r"
 
-#: Most rows of a table that an operator sends whole to every executor.
-BROADCAST_ROWS = 400_000
+#: Most rows and bytes of a table that an operator sends whole to every executor.
+BROADCAST_ROWS, BROADCAST_BYTES = 400_000, 64 << 20
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -36,11 +37,25 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
 
 
 def small_side(table: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """The table marked for broadcasting if it is counted to hold no more than `most_rows`, else as it is.
+    """The table marked for broadcasting if it is measured to hold no more than `most_rows` and `BROADCAST_BYTES`, else as it is.
 
-    Pass a checkpointed table or a cheap one: counting runs it.
+    Pass a checkpointed table or a cheap one: measuring runs it.
     """
-    return F.broadcast(table) if table.count() <= most_rows else table
+    size = sum((_bytes(f) for f in table.schema.fields), F.lit(0))
+    rows, size = table.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return F.broadcast(table) if rows <= most_rows and size <= BROADCAST_BYTES else table
+
+
+def _bytes(field: StructField) -> Column:
+    """About the bytes that a column takes in a row."""
+    column, kind = F.col(f"`{field.name}`"), field.dataType
+    if isinstance(kind, StringType | BinaryType):
+        return 8 + F.coalesce(F.octet_length(column), F.lit(0))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return 8 + 8 * F.coalesce(F.size(column), F.lit(0))
+    if isinstance(kind, ArrayType | MapType | StructType):
+        return 8 + F.coalesce(F.octet_length(F.to_json(F.struct(column))), F.lit(0))
+    return F.lit(8)
 
 
 def with_columns_free(table: DataFrame, *names: str) -> DataFrame:
