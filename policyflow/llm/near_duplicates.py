@@ -47,9 +47,6 @@ DEPTH = 2
 #: Phrases are ordered by how common they are in one of `SAMPLE` documents, counted in 2^`TABLE_BITS` cells. Any order finds all links; a good one is fast.
 SAMPLE, TABLE_BITS = 8, 20
 
-#: Signatures that agree in fewer positions than this are not compared in full. Sets with 3/4 in common agree in 48, and in fewer than 31 in 1.4 of 10^6 cases.
-LEAST_AGREEMENT = 31
-
 _POSITIONS = ORDERS * OWN_POSITIONS
 _ODD = np.random.default_rng(11).integers(2**63, size=_POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -250,13 +247,10 @@ def _met(smaller: DataFrame, larger: DataFrame) -> DataFrame:
     return met.select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b"))
 
 
-def _confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full sets have `SIMILARITY` hundredths of their union in common."""
-    one = signed.select(F.col("doc_id").alias("a"), F.col("signature").alias("of_a"))
-    two = signed.select(F.col("doc_id").alias("b"), F.col("signature").alias("of_b"))
-    agree = F.size(F.filter(F.zip_with("of_a", "of_b", lambda x, y: x == y), lambda same: same))
-    likely = pairs.join(one, "a").join(two, "b").where(agree >= LEAST_AGREEMENT).select("a", "b").checkpoint()
-    needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    pairs = pairs.checkpoint()
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
     texts = docs.select("doc_id", "text").join(small_side(needed), "doc_id", "left_semi")
 
     @F.pandas_udf("boolean")
@@ -274,7 +268,7 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFram
 
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return likely.join(left, "a").join(right, "b").where(similar("text_a", "text_b")).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(similar("text_a", "text_b")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -293,9 +287,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     distinct = members.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature").checkpoint()
 
     dense = _dense(_orders(distinct)).checkpoint()
-    links = _confirmed(_neighbours(distinct), distinct, docs).checkpoint()
+    links = _confirmed(_neighbours(distinct), docs).checkpoint()
     groups = linked_components(links).withColumnRenamed("node", "doc_id")
-    more = _confirmed(_rare_phrase_pairs(_open_documents(dense, groups).checkpoint(), docs), distinct, docs)
+    more = _confirmed(_rare_phrase_pairs(_open_documents(dense, groups).checkpoint(), docs), docs)
     same = copies.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     found = linked_components(links.unionByName(more).unionByName(same))
     component = F.coalesce("component", "doc_id")

@@ -12,6 +12,8 @@ The lexicon and the scale of the score are learned from labelled documents.
 from __future__ import annotations
 
 import math
+import sys
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -44,8 +46,18 @@ EXCEPTIONS = ("trash can", "trash bin", "clown fish", "circus clown")
 #: Digits and signs and the letters that they are put for.
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
-_FOLD = {ord(k): v.lower() for k, v in LOOK_ALIKES.items()} | {ord(k): v for k, v in SUBSTITUTES.items()}
-_FOLD |= {c: " " for c in range(128) if not chr(c).isalnum() and c not in _FOLD}
+
+def _signs() -> Iterator[tuple[int, str | None]]:
+    """Punctuation, signs and spaces of every script, which part words, and characters without a width, which are left out."""
+    for c in range(sys.maxunicode + 1):
+        kind = unicodedata.category(chr(c))
+        if kind == "Cf":
+            yield c, None
+        elif kind == "Cc" or kind[0] in "PSZ":
+            yield c, " "
+
+
+_FOLD = dict(_signs()) | {ord(k): v.lower() for k, v in LOOK_ALIKES.items()} | {ord(k): v for k, v in SUBSTITUTES.items()}
 
 
 @dataclass(frozen=True)
@@ -59,7 +71,7 @@ class Lexicon:
 
 
 def fold(text: str) -> str:
-    """Lower case, without look-alikes, substitutes and ASCII punctuation, with a space at both ends."""
+    """Lower case, without look-alikes, substitutes, punctuation and characters without a width, with a space at both ends."""
     return f" {text.lower().translate(_FOLD)} "
 
 

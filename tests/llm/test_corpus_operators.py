@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from policyflow.llm import near_duplicates as nd
 from policyflow.llm.decontamination import clean_documents, contamination
@@ -18,7 +19,7 @@ from policyflow.llm.secret_scan import KINDS, secrets
 from policyflow.llm.sharding import shard_documents, with_shard
 from policyflow.llm.source_mix import mix, mixed_words, source_targets
 from policyflow.llm.toxicity import Lexicon, learn_lexicon, toxicity
-from policyflow.llm.url_filter import rule_table, url_verdicts
+from policyflow.llm.url_filter import expressions, rule_table, url_verdicts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, key string, size string"
 ODD_TEXTS = [None, "", " \t\n ", "one", "\x01 \x01", "a b c d", "é" * 3000, "word " * 30_000, "same text here", "same text here"]
@@ -227,6 +228,12 @@ def test_toxic_words_are_learned_and_found_in_disguise(spark):
     assert [r["predicted"] for r in toxicity(hidden, lexicon).orderBy("doc_id").collect()] == [1, 0, 0, 1]
 
 
+def test_terms_are_found_beside_any_punctuation(spark):
+    texts = ["a “grumblor”", "a¡grumblor!", "well—grumblor", "grum\u200bblor", "🙂grumblor", "a-b «c» — d…", "агрumblor"]
+    lexicon = Lexicon({"grumblor": 9.0})
+    assert [r["predicted"] for r in toxicity(documents(spark, texts), lexicon).orderBy("doc_id").collect()] == [1, 1, 1, 1, 1, 0, 0]
+
+
 def test_learning_from_parts_with_one_label_each(spark):
     """With fewer documents than partitions, most parts hold only toxic or only clean ones."""
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
@@ -260,6 +267,15 @@ def test_url_rules(spark):
     assert url_verdicts(pages.where("false"), rule_table(spark)).count() == 0
 
 
+def test_hosts_expand_no_further_than_the_rules(spark):
+    long = "a." * 50_000 + "example.org"
+    pages = spark.createDataFrame([(1, f"http://{long}/es/x"), (2, f"http://{long}./es/x")], "page_id long, url string")
+    both = expressions(F.lit("c.b.a"), F.lit("/x/y"), [1, 2, 5], [0, 2, 9])
+    assert sorted(pages.limit(1).select(both).first()[0]) == ["a", "a/x", "b.a", "b.a/x", "c.b.a", "c.b.a/x"]
+    assert {r["page_id"]: r["rule"] for r in url_verdicts(pages, rule_table(spark)).collect()} == {1: "example.org/es/", 2: None}
+    assert {r["verdict"] for r in url_verdicts(pages, rule_table(spark, ())).collect()} == {"allow"}
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rng = random.Random(7)
     texts = [prose(rng, rng.randint(1, 90)) for _ in range(60)]
@@ -298,11 +314,19 @@ def test_near_duplicates_among_pages_of_one_template(spark):
     assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 for i in range(300)}
 
 
-def test_links_with_few_equal_positions_are_confirmed_in_full(spark):
-    docs = documents(spark, ["one text that two documents hold"] * 2)
-    signed = spark.createDataFrame([(0, [0] * 64), (1, [0] * 31 + [1] * 33)], "doc_id long, signature array<int>")
-    pairs = spark.createDataFrame([(1, 0)], "a long, b long")
-    assert [tuple(r) for r in nd._confirmed(pairs, signed, docs).collect()] == [(1, 0)]
+def test_every_candidate_is_confirmed_on_its_full_sets(spark):
+    # Of seven phrases in all, the first two texts share six (86%), and the last two five (71%).
+    docs = documents(spark, ["a b c d e f g h i j", "a b c d e f g h i j k", "b c d e f g h i j l"])
+    pairs = spark.createDataFrame([(1, 0), (2, 1)], "a long, b long")
+    assert [tuple(r) for r in nd._confirmed(pairs, docs).collect()] == [(1, 0)]
+
+
+def test_template_pages_do_not_meet_on_their_template(spark):
+    rng = random.Random(19)
+    template = prose(rng, 300)
+    pages = documents(spark, [f"{template} {prose(rng, 60)}" for _ in range(400)])
+    opened = pages.select("doc_id", F.col("doc_id").alias("component"))
+    assert nd._rare_phrase_pairs(opened, pages).count() < 400
 
 
 def test_repeated_passages_stay_once(spark):
