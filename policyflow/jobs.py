@@ -16,17 +16,21 @@ from policyflow.operators.cleaning import clean_feed as _clean
 from policyflow.plans import (
     actuarial,
     analytics,
+    causes,
+    coverage,
     extract_loads,
     final_load,
     history,
     incremental,
     inspection,
     layouts,
+    load_audit,
     load_checks,
     loads,
     models,
     parents,
     quality,
+    replay,
     resolution,
     sketches,
 )
@@ -389,6 +393,29 @@ def sample_feed_by_company(spark: SparkSession, root: str) -> DataFrame:
     return sketches.sample_feed_by_company(cleaned(spark, root))
 
 
+# --- risk, reserves and coverage ---------------------------------------------------------
+
+
+def claim_reserve_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """What each month's claims will finally cost, per line of business."""
+    return actuarial.claim_reserve_estimate(cleaned(spark, root), read_feed(spark, root))
+
+
+def peak_exposure_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """The highest sum insured in force at once in each region, and when."""
+    return actuarial.peak_exposure_by_region(cleaned(spark, root))
+
+
+def insured_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which an insured person had no policy in force between two policies."""
+    return coverage.insured_coverage_gaps(cleaned(spark, root))
+
+
+def claim_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Claims and their amounts by the cause that their description names."""
+    return causes.claim_causes(cleaned(spark, root))
+
+
 # --- loads into a fresh target store -----------------------------------------------------
 
 
@@ -422,6 +449,16 @@ def rejected_rows_written(spark: SparkSession, root: str) -> DataFrame:
     return loads.refresh_with_quarantine(spark, read_feed(spark, root), scratch_path(spark, "with-quarantine"))
 
 
+def file_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the six final-load tables and account for the lines of every delivered file."""
+    return load_audit.file_load_audit(read_feed(spark, root), scratch_path(spark, "file-audit"))
+
+
+def rejected_rows_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Read rejected dates and amounts in further notations and rebuild the tables with what that saves."""
+    return replay.rejected_rows_replay(read_feed(spark, root), scratch_path(spark, "replay"))
+
+
 def channel_layout_load(spark: SparkSession, root: str) -> DataFrame:
     """Write the channel layout to a new store."""
     return loads.channel_layout_load(spark, read_feed(spark, root), scratch_path(spark, "channel"))

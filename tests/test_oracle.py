@@ -21,6 +21,9 @@ SQL_MODULES = [
     "policyflow.plans.actuarial",
     "policyflow.plans.analytics",
     "policyflow.plans.quality",
+    "policyflow.plans.coverage",
+    "policyflow.plans.load_audit",
+    "policyflow.plans.replay",
     "policyflow.plans.history",
     "policyflow.plans.resolution",
 ]
