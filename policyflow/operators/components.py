@@ -7,8 +7,8 @@ links in a number of rounds that grows with the logarithm of n. The loop ends
 when a round changes nothing, however long that takes.
 
 A node linked to a third of all others is no hot task: its smallest neighbour
-comes from a partially aggregated minimum, and the join that sends it back is
-one that adaptive execution splits. The links are checkpointed to the shared
+comes from a partially aggregated minimum, and the join that sends it back
+shuffles both of its sides for itself, so that adaptive execution can split it. The links are checkpointed to the shared
 folder after every round, which also lets a round restart when an executor is
 lost.
 """
@@ -57,11 +57,21 @@ def linked_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame
             return edges
 
 
+def _with_least(edges: DataFrame, smallest: DataFrame) -> DataFrame:
+    """The edges with the `least` of their node.
+
+    The minima already lie by node. A join on that very column would take them as they lie, and adaptive execution
+    leaves such a join whole; on the node inside a struct it shuffles them, one row per node, and can split a hub.
+    """
+    least = smallest.select(F.struct("node").alias("of"), "least")
+    return edges.join(least, F.struct("node") == F.col("of")).drop("of")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("component", "node"))
     smallest = both.groupBy("node").agg(F.min("component").alias("least")).select("node", F.least("node", "least").alias("least"))
     return (
-        both.join(smallest, "node")
+        _with_least(both, smallest)
         .where(F.col("component") > F.col("node"))
         .select(F.col("component").alias("node"), F.col("least").alias("component"))
         .distinct()
@@ -71,7 +81,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy("node").agg(F.min("component").alias("least"))
     moved = (
-        edges.join(smallest, "node")
+        _with_least(edges, smallest)
         .where(F.col("component") != F.col("least"))
         .select(F.col("component").alias("node"), F.col("least").alias("component"))
     )
