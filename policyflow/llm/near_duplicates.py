@@ -282,15 +282,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     signed = signatures(docs).checkpoint()
     members = signed.where("n_shingles > 0")
-    first = members.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first"))
-    copies = members.join(first, ["set_a", "set_b", "n_shingles"]).select("doc_id", "first").checkpoint()
-    distinct = members.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature").checkpoint()
+    one_set = ["set_a", "set_b", "n_shingles"]
+    first = members.groupBy(*one_set).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    # Written first, the sets with copies are a plain table in the join, and a set with very many copies can be split.
+    copied = first.where("first != last").drop("last").checkpoint()
+    copies = members.join(small_side(copied), one_set).where("doc_id != first").select("doc_id", *one_set, "first").checkpoint()
+    distinct = members.join(small_side(copies.drop("first")), ["doc_id", *one_set], "left_anti").select("doc_id", "signature").checkpoint()
 
     dense = _dense(_orders(distinct)).checkpoint()
     links = _confirmed(_neighbours(distinct), docs).checkpoint()
     groups = linked_components(links).withColumnRenamed("node", "doc_id")
     more = _confirmed(_rare_phrase_pairs(_open_documents(dense, groups).checkpoint(), docs), docs)
-    same = copies.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    same = copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     found = linked_components(links.unionByName(more).unionByName(same))
     component = F.coalesce("component", "doc_id")
     return signed.join(found, F.col("doc_id") == F.col("node"), "left").select(

@@ -302,6 +302,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_both_texts_of_a_repeated_id_count(spark):
+    rng = random.Random(23)
+    x, y = prose(rng, 40), prose(rng, 40)
+    rows = [(0, x), (1, x), (1, y), (2, f"{y} more"), (3, prose(rng, 40))]
+    found = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(0, 0), (1, 0), (1, 0), (2, 0), (3, 3)]
+
+
 def test_near_duplicates_among_pages_of_one_template(spark):
     rng = random.Random(17)
     template = prose(rng, 300)
