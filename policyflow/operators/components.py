@@ -6,9 +6,10 @@ small-star step to the smaller ones; repeated in turn they flatten a chain of n
 links in a number of rounds that grows with the logarithm of n. The loop ends
 when a round changes nothing, however long that takes.
 
-A node linked to a third of all others is no hot task: its smallest neighbour
-comes from a partially aggregated minimum, and the join that sends it back is
-one that adaptive execution splits. The links are checkpointed to the shared
+The smallest neighbour of a node linked to very many others comes from a
+partially aggregated minimum. The join that sends it back is not split: unless
+the minima are small enough to broadcast, all links of such a node meet in one
+task, which sorts and spills but takes its time. The links are checkpointed to the shared
 folder after every round, which also lets a round restart when an executor is
 lost.
 """

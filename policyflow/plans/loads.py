@@ -194,8 +194,14 @@ def append_load(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
 
 
 def atomic_six_table_load(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
-    """Append the six tables to `target` under one commit."""
-    result = append_atomic(final_tables(clean_feed(raw)), ParquetStore(spark, target))
+    """Append the six tables to `target` under one commit; 0 rows for each if anything fails."""
+    try:
+        tables = final_tables(clean_feed(raw))
+    except Exception as exc:
+        log.error("writing the first lines failed, nothing published: %s", exc)
+        result = [(name, 0) for name in final_load.TABLE_ORDER]
+    else:
+        result = append_atomic(tables, ParquetStore(spark, target))
     return report(spark, result, "table_name string, rows_written bigint")
 
 

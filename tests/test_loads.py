@@ -76,6 +76,9 @@ def test_atomic_append_all_or_nothing(spark, scratch):
     tables["agents"] = tables["agents"].withColumn("agent_phone", F.lit(1))
     result = loads.append_atomic(tables, store)
     assert all(n == 0 for _, n in result)
+    # The first lines of the policies, which three tables share, fail before any table is written.
+    broken = raw.withColumn("agent_phone", F.raise_error(F.lit("made-up read failure")).cast("string"))
+    assert _counts(loads.atomic_six_table_load(spark, broken, scratch), "table_name", "rows_written") == dict.fromkeys(expected, 0)
     assert {t: store.read(t).count() for t in store.tables()} == expected
 
 
