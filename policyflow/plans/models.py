@@ -12,12 +12,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyflow.functions.parsing import normalized_key
 from policyflow.operators import keys
 from policyflow.operators.aggregates import count_rows
+from policyflow.session import written
 
 OPEN = ["open", "pending"]
 CATEGORICAL = ["policy_type_key", "insurance_company"]
@@ -90,39 +91,56 @@ def claim_approval_scores(clean: DataFrame) -> DataFrame:
 # --- premium outliers ---------------------------------------------------------------------------
 
 PEER_COLUMNS = ["policy_type_key", "coverage_limit", "deductible_amount", "insurance_company"]
+# Peer groups from narrow to wide, by the columns that peers have in common.
+PEER_LEVELS = {"insurer": PEER_COLUMNS, "deductible": PEER_COLUMNS[:3], "limit": PEER_COLUMNS[:2], "type": PEER_COLUMNS[:1]}
+LEAST_PEERS = 10
 MAD_SCALE = 1.4826
 OUTLIER_Z = 3.5
 QUANTILE_ACCURACY = 10_000
 
 
+def _with_peers(policies: DataFrame, level: str) -> DataFrame:
+    """The policies with the number, median and median deviation of the premiums in their peer group of a level."""
+    # One exact key per peer group, with null attributes forming their own group.
+    key, median = f"{level}_key", f"{level}_median"
+    keyed = policies.withColumn(key, F.to_json(F.struct(*PEER_LEVELS[level])))
+    priced = keyed.where(F.col("premium_amount").isNotNull()).select(key, "premium_amount")
+    medians = priced.groupBy(key).agg(
+        count_rows().alias(f"{level}_policies"), F.percentile_approx("premium_amount", 0.5, QUANTILE_ACCURACY).alias(median)
+    )
+    deviation = F.abs(F.col("premium_amount") - F.col(median))
+    mads = priced.join(medians, key).groupBy(key).agg(F.percentile_approx(deviation, 0.5, QUANTILE_ACCURACY).alias(f"{level}_mad"))
+    return keyed.join(medians.join(mads, key), key, "left")
+
+
+def _robust_z(level: str) -> Column:
+    mad = F.col(f"{level}_mad")
+    return F.when(mad > 0, (F.col("premium_amount") - F.col(f"{level}_median")) / (F.lit(MAD_SCALE) * mad))
+
+
 def premium_outlier_scores(clean: DataFrame, threshold: float = OUTLIER_Z) -> DataFrame:
     """Each policy's first-line premium scored against peers with the same type, limit, deductible and insurer.
 
     robust_z = (premium - peer median) / (1.4826 * peer median absolute
     deviation); null when the policy has no premium or its peers do not
-    vary. Medians come from quantile sketches, so a huge peer group costs a
-    fixed amount of memory.
+    vary. `score` is the same against the narrowest group of `PEER_LEVELS`
+    that has `LEAST_PEERS` premiums and varies, and `peer_level` names that
+    group; both are null when there is none. Outliers are told by `score`.
+    Medians come from quantile sketches, so a huge peer group costs a fixed
+    amount of memory.
     """
     firsts = keys.first_per_key(
         clean.where(F.col("policy_number").isNotNull()),
         ["policy_number"],
         ["policy_type", "coverage_limit", "deductible_amount", "insurance_company", "premium_amount"],
     ).withColumn("policy_type_key", normalized_key("policy_type"))
-    # One exact key per peer group, with null attributes forming their own group.
-    firsts = firsts.withColumn("peer_key", F.to_json(F.struct(*PEER_COLUMNS)))
-    priced = firsts.where(F.col("premium_amount").isNotNull())
-    medians = priced.groupBy("peer_key").agg(
-        count_rows().alias("peer_policies"),
-        F.percentile_approx("premium_amount", 0.5, QUANTILE_ACCURACY).alias("peer_median"),
-    )
-    deviations = priced.select("peer_key", "premium_amount").join(medians, "peer_key")
-    mads = deviations.groupBy("peer_key").agg(
-        F.percentile_approx(F.abs(F.col("premium_amount") - F.col("peer_median")), 0.5, QUANTILE_ACCURACY).alias(
-            "peer_mad"
-        )
-    )
-    scored = firsts.join(medians.join(mads, "peer_key"), "peer_key", "left")
-    z = F.when(F.col("peer_mad") > 0, (F.col("premium_amount") - F.col("peer_median")) / (F.lit(MAD_SCALE) * F.col("peer_mad")))
+    # The policies are used at every level, so they are worked out once.
+    scored = written(firsts, "priced-policies")
+    for level in PEER_LEVELS:
+        scored = _with_peers(scored, level)
+    usable = {n: (F.col(f"{n}_policies") >= LEAST_PEERS) & _robust_z(n).isNotNull() for n in PEER_LEVELS}
+    score = F.coalesce(*[F.when(ok, _robust_z(n)) for n, ok in usable.items()])
+    level = F.coalesce(*[F.when(ok, F.lit(n)) for n, ok in usable.items()])
     return scored.select(
         "policy_number",
         "policy_type_key",
@@ -130,9 +148,11 @@ def premium_outlier_scores(clean: DataFrame, threshold: float = OUTLIER_Z) -> Da
         "deductible_amount",
         "insurance_company",
         "premium_amount",
-        F.coalesce("peer_policies", F.lit(0)).cast("bigint").alias("peer_policies"),
-        "peer_median",
-        "peer_mad",
-        z.alias("robust_z"),
-        F.coalesce(F.abs(z) > threshold, F.lit(False)).alias("is_outlier"),
+        F.coalesce("insurer_policies", F.lit(0)).cast("bigint").alias("peer_policies"),
+        F.col("insurer_median").alias("peer_median"),
+        F.col("insurer_mad").alias("peer_mad"),
+        _robust_z("insurer").alias("robust_z"),
+        level.alias("peer_level"),
+        score.alias("score"),
+        F.coalesce(F.abs(score) > threshold, F.lit(False)).alias("is_outlier"),
     )

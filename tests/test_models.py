@@ -53,3 +53,11 @@ def test_outlier_scores_match_exact_medians(spark, scale):
                 assert r.robust_z == pytest.approx((r.premium_amount - median) / (1.4826 * mad))
             else:
                 assert pd.isna(r.robust_z)
+
+
+def test_policies_with_few_peers_are_scored_against_a_wider_group(spark):
+    # Made-up policies: twenty of one insurer, and one of another that charges a hundred times as much.
+    rows = [(i, f"P{i}", "auto", 1.0, 1.0, "A", 100.0 + i) for i in range(20)] + [(20, "P20", "auto", 1.0, 1.0, "B", 10_000.0), (21, "P21", "home", 1.0, 1.0, "A", 5.0)]
+    columns = "feed_seq long, policy_number string, policy_type string, coverage_limit double, deductible_amount double, insurance_company string, premium_amount double"
+    got = {r.policy_number: (r.peer_level, r.is_outlier) for r in models.premium_outlier_scores(spark.createDataFrame(rows, columns)).collect()}
+    assert got == {f"P{i}": ("insurer", False) for i in range(20)} | {"P20": ("deductible", True), "P21": (None, False)}
