@@ -9,7 +9,7 @@ reaches the exchange as one row per map task, never as all its lines.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from policyflow.layout import ORDER_COLUMN
 
 _FIRST = "_first"
 _SLOT = "_null_key_slot"
+_MATCH = "_match_key"
 
 
 def _q(c: str) -> str:
@@ -109,13 +110,21 @@ def with_parent(df: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return df.join(parents, on=key, how="left_semi")
 
 
-def new_rows(df: DataFrame, existing: DataFrame, key: str, order: str = ORDER_COLUMN) -> DataFrame:
+def new_rows(
+    df: DataFrame, existing: DataFrame, key: str, order: str = ORDER_COLUMN, collation: str | None = None
+) -> DataFrame:
     """Rows an insert-if-absent load adds: unseen keys, first row per key, all null-key rows.
 
     Each insert is seen by the next lookup, so only the first row of a new key
     wins. Dropping stored keys and picking first rows commute (both act on the
     whole key), so picking first shrinks the join input to one row per key.
+    Keys compare exactly, or under a `collation` such as UTF8_LCASE; rows keep
+    their keys as delivered.
     """
+    if collation:
+        matched = df.withColumn(_MATCH, F.collate(F.col(_q(key)), collation))
+        stored = existing.select(F.collate(F.col(_q(key)), collation).alias(_MATCH))
+        return new_rows(matched, stored, _MATCH, order).drop(_MATCH)
     return without_keys(first_per_nonnull_key(df, key, order), nonnull_keys(existing, key), key)
 
 
@@ -130,12 +139,3 @@ def new_children(
     firsts = first_per_key(df.where(F.col(_q(key)).isNotNull()), [key], [c for c in df.columns if c != key], order)
     fresh = without_keys(firsts, nonnull_keys(existing, key), key)
     return with_parent(fresh, nonnull_keys(parents, key), key).select(*[_q(c) for c in df.columns])
-
-
-def union_keys(frames: Iterable[DataFrame], key: str) -> DataFrame:
-    """Distinct non-null keys present in any of the frames."""
-    frames = [nonnull_keys(f, key) for f in frames]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.distinct()

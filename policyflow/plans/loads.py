@@ -84,15 +84,16 @@ def clear_tables(store: ParquetStore, order: Iterable[str] = CLEAR_ORDER) -> lis
     return out
 
 
-def load_incremental(clean: DataFrame, store: ParquetStore) -> list[tuple[str, int]]:
+def load_incremental(clean: DataFrame, store: ParquetStore, collation: str | None = None) -> list[tuple[str, int]]:
     """Insert unseen-key rows into the entity-id targets, policy first; append only.
 
     The rows to insert are computed against the targets as they stand before
     the run and staged (materialized) before anything is published, so the
-    appends cannot change what the lazy anti joins see.
+    appends cannot change what the lazy anti joins see. Keys compare exactly, or
+    under a `collation`: with UTF8_LCASE, `ab-1` is not inserted beside `AB-1`.
     """
     current = {f"{STORE_PREFIX}{t}": store.read(f"{STORE_PREFIX}{t}") for t in _ENTITY_TARGETS}
-    rows = incremental.incremental_rows(clean, current)
+    rows = incremental.incremental_rows(clean, current, collation)
     out = []
     for table in incremental.INSERT_ORDER:
         target = current[f"{STORE_PREFIX}{table}"]
@@ -243,9 +244,9 @@ def channel_layout_load(spark: SparkSession, raw: DataFrame, target: str) -> Dat
     return report(spark, rows, "table_name string, columns array<string>, rows_written bigint, filled array<bigint>")
 
 
-def incremental_load(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
+def incremental_load(spark: SparkSession, raw: DataFrame, target: str, collation: str | None = None) -> DataFrame:
     """Insert unseen keys into the `store_*` tables of `target`; rows inserted per table."""
-    result = load_incremental(clean_feed(raw), ParquetStore(spark, target))
+    result = load_incremental(clean_feed(raw), ParquetStore(spark, target), collation)
     return report(spark, result, "table_name string, rows_inserted bigint")
 
 

@@ -6,8 +6,8 @@ import datetime as dt
 
 from policyflow import layout
 from policyflow.operators.cleaning import clean_feed
-from policyflow.plans import history, loads, quality
-from policyflow.sources import read_feed
+from policyflow.plans import history, incremental, loads, quality
+from policyflow.sources import STORE_TABLES, read_feed, read_store
 from policyflow.stores.parquet_store import ParquetStore
 from tests.conftest import data_dir
 
@@ -111,3 +111,28 @@ def test_history_table_is_the_same_after_a_rerun(spark, scratch):
         for _ in range(2)
     ]
     assert runs[0] == runs[1] == [(1, None, 1, 3, False), (2, "A", 3, 4, False), (3, None, 4, None, True)]
+
+
+def test_keys_match_without_case_under_a_collation(spark, scratch):
+    raw = _feed(spark, *[{"policy_number": n} for n in ("ab-1", "New-1", "NEW-1", None, None)])
+    stored = spark.createDataFrame([("AB-1",)], "policy_number string")
+    clean = clean_feed(raw)
+
+    def inserted(**how):
+        rows = incremental.new_keyed_rows(clean, stored, "policy", **how)
+        assert rows.schema["policy_number"].dataType.simpleString() == "string"
+        return sorted(r.policy_number or "" for r in rows.collect())
+
+    assert inserted() == ["", "", "NEW-1", "New-1", "ab-1"]
+    assert inserted(collation="UTF8_LCASE") == ["", "", "New-1"]
+
+
+def test_incremental_load_under_a_collation(spark, scratch):
+    root = data_dir("sf0.001")
+    store = ParquetStore(spark, scratch)
+    loads.seed_store(store, {t: read_store(spark, root, t) for t in STORE_TABLES})
+    loads.incremental_load(spark, read_feed(spark, root), scratch, "UTF8_LCASE")
+    numbers = store.read("store_policy").where("policy_number is not null").select("policy_number")
+    stored = read_store(spark, root, "store_policy").select("policy_number")
+    added = numbers.exceptAll(stored.where("policy_number is not null"))
+    assert added.count() == added.selectExpr("lower(policy_number)").distinct().count() > 0
