@@ -61,10 +61,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts and digest of the known forms, and all spans."""
     found = secrets(read_table(spark, folder, "documents"))
     known = F.filter("secrets", lambda s: s["kind"] < 3)
-    counts = [
-        F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-        for k, name in enumerate(SECRET_KINDS[:3])
-    ]
+    # A second parameter of the function would be given the place in the array.
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(k).alias(f"n_{name}") for k, name in enumerate(SECRET_KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
 
