@@ -99,18 +99,16 @@ OUTLIER_Z = 3.5
 QUANTILE_ACCURACY = 10_000
 
 
-def _with_peers(policies: DataFrame, level: str) -> DataFrame:
-    """The policies with the number, median and median deviation of the premiums in their peer group of a level."""
-    # One exact key per peer group, with null attributes forming their own group.
+def _peers(policies: DataFrame, level: str) -> DataFrame:
+    """Per peer group of a level, the number, median and median deviation of its premiums."""
     key, median = f"{level}_key", f"{level}_median"
-    keyed = policies.withColumn(key, F.to_json(F.struct(*PEER_LEVELS[level])))
-    priced = keyed.where(F.col("premium_amount").isNotNull()).select(key, "premium_amount")
+    priced = policies.where(F.col("premium_amount").isNotNull()).select(key, "premium_amount")
     medians = priced.groupBy(key).agg(
         count_rows().alias(f"{level}_policies"), F.percentile_approx("premium_amount", 0.5, QUANTILE_ACCURACY).alias(median)
     )
     deviation = F.abs(F.col("premium_amount") - F.col(median))
-    mads = priced.join(medians, key).groupBy(key).agg(F.percentile_approx(deviation, 0.5, QUANTILE_ACCURACY).alias(f"{level}_mad"))
-    return keyed.join(medians.join(mads, key), key, "left")
+    mads = priced.join(medians, key).groupBy(key, f"{level}_policies", median)
+    return mads.agg(F.percentile_approx(deviation, 0.5, QUANTILE_ACCURACY).alias(f"{level}_mad"))
 
 
 def _robust_z(level: str) -> Column:
@@ -134,10 +132,13 @@ def premium_outlier_scores(clean: DataFrame, threshold: float = OUTLIER_Z) -> Da
         ["policy_number"],
         ["policy_type", "coverage_limit", "deductible_amount", "insurance_company", "premium_amount"],
     ).withColumn("policy_type_key", normalized_key("policy_type"))
+    # One exact key per peer group, with null attributes forming their own group.
+    keyed = firsts.withColumns({f"{n}_key": F.to_json(F.struct(*columns)) for n, columns in PEER_LEVELS.items()})
     # The policies are used at every level, so they are worked out once.
-    scored = written(firsts, "priced-policies")
+    scored = policies = written(keyed, "priced-policies")
     for level in PEER_LEVELS:
-        scored = _with_peers(scored, level)
+        # Each level reads the policies alone: built on the level before, the plan would grow fourfold with each.
+        scored = scored.join(_peers(policies, level), f"{level}_key", "left")
     usable = {n: (F.col(f"{n}_policies") >= LEAST_PEERS) & _robust_z(n).isNotNull() for n in PEER_LEVELS}
     score = F.coalesce(*[F.when(ok, _robust_z(n)) for n, ok in usable.items()])
     level = F.coalesce(*[F.when(ok, F.lit(n)) for n, ok in usable.items()])

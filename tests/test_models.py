@@ -55,6 +55,11 @@ def test_outlier_scores_match_exact_medians(spark, scale):
                 assert pd.isna(r.robust_z)
 
 
+def test_the_plan_grows_with_the_levels_not_with_their_product(spark):
+    plan = jobs.premium_outlier_scores(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") <= 1 + 2 * len(models.PEER_LEVELS)
+
+
 def test_policies_with_few_peers_are_scored_against_a_wider_group(spark):
     # Made-up policies: twenty of one insurer, and one of another that charges a hundred times as much.
     rows = [(i, f"P{i}", "auto", 1.0, 1.0, "A", 100.0 + i) for i in range(20)] + [(20, "P20", "auto", 1.0, 1.0, "B", 10_000.0), (21, "P21", "home", 1.0, 1.0, "A", 5.0)]
