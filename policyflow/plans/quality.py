@@ -145,23 +145,27 @@ def resent_files(raw: DataFrame) -> DataFrame:
         left = pairs.join(same.select(F.col("file_name").alias("source_file")), "source_file", "left_anti").drop("original_file")
 
 
+def _line_digest() -> Column:
+    """32 bytes that stand for a line: the SHA-256 of its data columns as a JSON array, which tells null from any text."""
+    return F.unhex(F.sha2(F.to_json(F.array(*[_q(c) for c in layout.DATA_COLUMNS])), 256))
+
+
 def _same_lines(raw: DataFrame, pairs: DataFrame) -> DataFrame:
     """(file_name, original_file, lines) of the pairs whose files hold the same lines equally often.
 
     A line of the later file counts up and one of the earlier file down; the pair is equal if every line ends at 0.
+    Lines travel as digests, which are a fraction of their size.
     """
-    data = [_q(c) for c in layout.DATA_COLUMNS]
     sides = pairs.select(
         F.col("source_file").alias("file_name"),
-        "original_file",
-        "lines",
         F.explode(F.array(F.struct(F.col("source_file").alias("of"), F.lit(1).alias("sign")),
                           F.struct(F.col("original_file").alias("of"), F.lit(-1).alias("sign")))).alias("side"),
     )
-    lines = raw.select("source_file", *data).join(sides, F.col("source_file") == F.col("side.of"))
-    balance = lines.groupBy("file_name", "original_file", "lines", *data).agg(F.sum("side.sign").alias("balance"))
-    equal = balance.groupBy("file_name", "original_file", "lines").agg(F.max(F.abs("balance")).alias("most")).where("most = 0")
-    return equal.select("file_name", "original_file", "lines")
+    lines = raw.select("source_file", _line_digest().alias("line")).join(sides, F.col("source_file") == F.col("side.of"))
+    balance = lines.groupBy("file_name", "line").agg(F.sum("side.sign").alias("balance"))
+    equal = balance.groupBy("file_name").agg(F.max(F.abs("balance")).alias("most")).where("most = 0")
+    named = pairs.select(F.col("source_file").alias("file_name"), "original_file", "lines")
+    return named.join(equal.select("file_name"), "file_name")
 
 
 def late_rows_report(clean: DataFrame, files: DataFrame, days: int = LATE_DAYS) -> DataFrame:

@@ -72,3 +72,16 @@ def test_only_a_missing_table_counts_as_not_written(spark, scratch):
         f.write("not a table")
     with pytest.raises(Exception):
         read_if_written(spark, scratch).collect()
+
+
+def test_files_are_compared_by_short_digests_of_their_lines(spark):
+    # Made-up lines: null and empty text differ, as does the same text in another column.
+    line = dict.fromkeys(layout.DATA_COLUMNS)
+    texts = {"a": {"id": "1"}, "b": {"id": "1"}, "c": {"id": "1", "dob": ""}, "d": {"policy_number": "1"}}
+    schema = "source_file string, " + ", ".join(f"`{c}` string" for c in layout.DATA_COLUMNS)
+    raw = spark.createDataFrame([(f, *(line | own).values()) for f, own in texts.items()], schema)
+    pairs = spark.createDataFrame([(f, "a", 1) for f in "bcd"], "source_file string, original_file string, lines long")
+    same = quality._same_lines(raw, pairs)
+    assert [tuple(r) for r in same.collect()] == [("b", "a", 1)]
+    grouped = [x for x in same._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in x]
+    assert grouped and not any("policy_number" in x for x in grouped)
