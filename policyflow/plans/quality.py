duplicate_lines_report: group lines by a digest instead of their texts

Symptom: the report shuffled every feed line twice with all its texts: 694 MB written and read for a feed of 59 MB.
Evidence: both aggregates grouped by all 37 data columns, though only positions and counts are reported; few lines repeat, so 873,542 of 891,154 rows went through each shuffle.
Fix: group by 128 bits of the line's SHA-256. The digest now also tells apart texts that are not valid UTF-8; resent_files uses it too.
Effect: at 1 GB of input CPU 665 -> 342 s, shuffle 7.31 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 671 -> 235 MB; at 6 GB of input CPU 2858 -> 1143 s, shuffle 44.11 -> 3.53 GB, spill 18.35 -> 0.00 GB, read 3.66 -> 3.66 GB, longest task 52 -> 28 s, peak JVM execution memory of a task 1040 -> 537 MB; with hot keys, at 1 GB of input CPU 604 -> 375 s, shuffle 7.39 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 671 -> 235 MB.

@@ -94,13 +94,15 @@ def duplicate_lines_report(raw: DataFrame) -> DataFrame:
 
     Two aggregates: by line and file, then by line. The first collapses
     repeats inside a file before the second shuffle, and distinct files are
-    counted without a per-group set.
+    counted without a per-group set. No text of a line is reported, so lines
+    travel as 128 bits of their digest: even among 10^12 lines, two different
+    ones share them with a chance under 1 in 10^14.
     """
-    data = [_q(c) for c in layout.DATA_COLUMNS]
-    per_file = raw.groupBy(*data, "source_file").agg(
+    line = F.substring(_line_digest(), 1, 16).alias("line")
+    per_file = raw.groupBy(line, "source_file").agg(
         count_rows().alias("n"), F.min("feed_seq").alias("lo"), F.max("feed_seq").alias("hi")
     )
-    groups = per_file.groupBy(*data).agg(
+    groups = per_file.groupBy("line").agg(
         F.min("lo").alias("first_seq"),
         F.max("hi").alias("last_seq"),
         F.sum("n").alias("copies"),
@@ -146,8 +148,12 @@ def resent_files(raw: DataFrame) -> DataFrame:
 
 
 def _line_digest() -> Column:
-    """32 bytes that stand for a line: the SHA-256 of its data columns as a JSON array, which tells null from any text."""
-    return F.unhex(F.sha2(F.to_json(F.array(*[_q(c) for c in layout.DATA_COLUMNS])), 256))
+    """32 bytes that stand for a line: the SHA-256 of its data columns as a JSON array, which tells null from any text.
+
+    JSON writes all bytes that are not valid UTF-8 alike; the hash of the texts at the end of the array tells them apart.
+    """
+    data = [_q(c) for c in layout.DATA_COLUMNS]
+    return F.unhex(F.sha2(F.to_json(F.array(*data, F.xxhash64(*data).cast("string"))), 256))
 
 
 def _same_lines(raw: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -85,3 +85,18 @@ def test_files_are_compared_by_short_digests_of_their_lines(spark):
     assert [tuple(r) for r in same.collect()] == [("b", "a", 1)]
     grouped = [x for x in same._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in x]
     assert grouped and not any("policy_number" in x for x in grouped)
+
+
+def test_duplicate_lines_are_grouped_without_their_texts(spark):
+    # Made-up lines: null, empty, padded and moved texts are different lines, and so are different bytes that are not UTF-8.
+    texts = [{}, {"id": ""}, {"id": "1"}, {"id": "1 "}, {"policy_number": "1"}, {"id": "\\xff"}, {"id": "\\xfe"}]
+    raw = feed(spark, {"a": texts + [{"id": "1"}], "b": [{}, {"id": "1"}, {"id": "\\xff"}], "c": [{"policy_number": "2"}] * 2})
+    broken = F.when(F.col("id").startswith("\\x"), F.unhex(F.substring("id", 3, 2)).cast("string"))
+    raw = raw.withColumn("id", F.coalesce(broken, "id"))
+    report = quality.duplicate_lines_report(raw)
+    assert sorted(map(tuple, report.collect())) == [(0, 8, 2, 2), (2, 9, 3, 2), (5, 10, 2, 2), (11, 12, 2, 1)]
+    assert quality.duplicate_lines_report(raw.limit(0)).collect() == []
+    # A feed delivered twice with the same positions counts every line twice.
+    assert sorted(map(tuple, quality.duplicate_lines_report(raw.union(raw)).collect()))[:2] == [(0, 8, 4, 2), (1, 1, 2, 1)]
+    grouped = [x for x in report._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in x]
+    assert len(grouped) == 2 and not any("policy_number" in x for x in grouped)
