@@ -12,7 +12,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from policyflow import layout
 from policyflow.functions import parsing
 from policyflow.operators.aggregates import money_sum
-from policyflow.plans import quality
+from policyflow.operators.cleaning import clean_feed
+from policyflow.plans import analytics, quality
 from policyflow.sources import read_csv_feed
 from policyflow.sources.tables import read_if_written
 
@@ -100,3 +101,25 @@ def test_duplicate_lines_are_grouped_without_their_texts(spark):
     assert sorted(map(tuple, quality.duplicate_lines_report(raw.union(raw)).collect()))[:2] == [(0, 8, 4, 2), (1, 1, 2, 1)]
     grouped = [x for x in report._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in x]
     assert len(grouped) == 2 and not any("policy_number" in x for x in grouped)
+
+
+def test_attribute_conflicts_count_distinct_values_of_each_attribute(spark):
+    # Made-up lines. Null is no value, an empty or padded text is one; a text in two attributes counts in each.
+    def line(policy, address=None, email=None, name=None):
+        return {"id": "1", "policy_number": policy, "insured_address": address, "agent_email": email, "insured_name": name}
+
+    lines = [
+        line("A", "x", "x", "x"), line("A", "x ", "x", "x"), line("A", None, "x", "X"), line("A", "x", "x", ""),
+        line("B", "x", None, "y"), line("B", None, "y", None), line("C"), line("C"),
+        line("D", None, "p"), line("D", None, "q"), line(None, "x"), line(None, "y"), line("", "x"), line("", "y"),
+    ]
+    clean = clean_feed(feed(spark, {"a": lines}))
+    conflicts = analytics.policy_attribute_conflicts(clean)
+    want = [("", 2, 2, 0, 0), ("A", 4, 2, 1, 3), ("D", 2, 0, 2, 0)]
+    assert sorted(map(tuple, conflicts.collect())) == want
+    twice = analytics.policy_attribute_conflicts(clean.union(clean))
+    assert sorted(map(tuple, twice.collect())) == [(policy, 2 * n, *rest) for policy, n, *rest in want]
+    assert analytics.policy_attribute_conflicts(clean.limit(0)).collect() == []
+    # The rows that are grouped hold one value each, not a column for every attribute.
+    grouped = [x for x in conflicts._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in x]
+    assert len(grouped) == 2 and not any("insured_address" in x or "agent_email#" in x for x in grouped)
